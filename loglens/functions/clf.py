@@ -129,18 +129,27 @@ def size_or_null(text: Column) -> Column:
 CLF_TIME = r"\A([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-][0-9]{4})\z"
 
 
-def parse_clf_time(text: Column) -> Column:
-    """TIMESTAMP instant of 'dd/MMM/yyyy:HH:mm:ss +hhmm' text, NULL when it does not read."""
+_TIME_OR_EMPTY = r"(?s)\A(?:" + CLF_TIME.removeprefix(r"\A").removesuffix(r"\z") + r"\z|.*)"
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(text, CLF_TIME, i)
 
-    ok = text.rlike(CLF_TIME)
-    local = local_timestamp(
-        g(3).try_cast("int"), month_number(g(2)), g(1).try_cast("int"), g(4).try_cast("int"), g(5).try_cast("int"), g(6).try_cast("int")
-    )
-    off = offset_seconds(g(7))
-    return F.when(ok & local.isNotNull() & off.isNotNull(), instant_from_local(local, off))
+def clf_time_parts(text: Column) -> Column:
+    """array<string> of day, month name, year, hour, minute, second, offset; '' when unreadable."""
+    return F.split(F.regexp_replace(text, F.lit(_TIME_OR_EMPTY), F.lit("$1\t$2\t$3\t$4\t$5\t$6\t$7")), "\t")
+
+
+def instant_of_time_parts(parts: Column) -> Column:
+    """TIMESTAMP instant of the parts of ``clf_time_parts``, NULL when they do not read.
+
+    Apply it to a column that holds the parts (not to the ``clf_time_parts``
+    expression itself), so the regex runs once.
+    """
+
+    def num(i: int) -> Column:
+        return F.when(parts.getItem(i) != "", parts.getItem(i).try_cast("int"))
+
+    local = local_timestamp(num(2), month_number(parts.getItem(1)), num(0), num(3), num(4), num(5))
+    off = offset_seconds(parts.getItem(6))
+    return F.when(local.isNotNull() & off.isNotNull(), instant_from_local(local, off))
 
 
 def format_clf_time(ts_local: Column) -> Column:

@@ -35,6 +35,16 @@ RECORD_FIELDS = [
 RECORD_COLUMNS = [name for name, _ in RECORD_FIELDS]
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so later filters cannot be pushed below it.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expressions into the filter, which would evaluate an expensive parse twice.
+    ``inline(array(struct(...)))`` returns the same rows but is opaque to that rewrite.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _typed_fields(parts: Column) -> list[Column]:
     """is_valid and the typed record fields, from the 15 groups of ``clf.clf_parts``."""
 
@@ -54,12 +64,13 @@ def _typed_fields(parts: Column) -> list[Column]:
     ]
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: bool = False) -> DataFrame:
     """One row per input row: the input columns, ``is_valid`` and the typed fields.
 
     A line is valid when the whole line reads as CLF with a real date and time and
     an offset of at most 18 hours. Nothing is trimmed, case-folded or decoded; the
     protocol is '' when absent, and a size that is not a 32-bit integer reads as 0.
+    With ``keep_size_text`` the size token is kept as written in ``size_text``.
     """
     keep = list(lines.columns)
     # Step 1: one regex pass per line.
@@ -93,6 +104,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         valid(part("protocol")).alias("protocol"),
         valid(part("response_code").try_cast("int")).alias("response_code"),
         valid(clf.size_to_int(part("content_size"))).alias("content_size"),
+        *([valid(part("content_size")).alias("size_text")] if keep_size_text else []),
     )
     return flagged.select(F.inline(F.array(packed)))
 
@@ -189,16 +201,16 @@ def _utc_wall_clock(epoch_seconds: Column) -> Column:
     )
 
 
-# Reference SQL (DuckDB) of parse_access_log over a view named access_lines. It
-# reads the same grammar with RE2 and builds times from their parts, so it shares
-# no code with the Spark parser above. Timestamps come out as naive UTC values.
-PARSE_ACCESS_LOG_SQL = """
+# Reference SQL (DuckDB) of the parse over a view of landed lines. It reads the
+# same grammar with RE2 and builds times from their parts, so it shares no code
+# with the Spark parser above. Timestamps come out as naive UTC values.
+_PARSE_SQL_TEMPLATE = """
 WITH m AS (
   SELECT *,
     coalesce(regexp_full_match(line, '@P@'), false) AS matched,
     regexp_extract(line, '@P@',
       ['host','identd','usr','dd','mon','yyyy','hh','mi','ss','off','method','endpoint','protocol','status','size']) AS g
-  FROM access_lines),
+  FROM @SOURCE@),
 t AS (
   SELECT *,
     coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(g.mon)), 0) AS mon_no,
@@ -233,9 +245,48 @@ SELECT log_file, line_no, timezone('UTC', received_at) AS received_at, line, ok
     CASE WHEN regexp_full_match(g.size, '[+-]?[0-9]{1,10}')
           AND TRY_CAST(g.size AS BIGINT) BETWEEN -2147483648 AND 2147483647
       THEN CAST(TRY_CAST(g.size AS BIGINT) AS INT) ELSE 0 END
-  END AS content_size
+  END AS content_size,
+  CASE WHEN ok THEN g.size END AS size_text
 FROM v
-""".replace("@P@", clf.CLF_GRAMMAR)
+"""
+
 
-# Reference SQL (DuckDB) of the valid records, the input of every traffic query.
-VALID_RECORDS_SQL = f"SELECT * EXCLUDE (is_valid) FROM ({PARSE_ACCESS_LOG_SQL}) WHERE is_valid"
+def parse_sql(source: str) -> str:
+    """DuckDB SQL parsing the landed lines of ``source`` (a view or a parenthesised query)."""
+    return _PARSE_SQL_TEMPLATE.replace("@P@", clf.CLF_GRAMMAR).replace("@SOURCE@", source)
+
+
+_TYPED = "host, client_identd, user_id, ts, ts_local, utc_offset, method, endpoint, protocol, response_code, content_size"
+
+# Every landed line, parsed (with received_at and the size token as written).
+PARSED_LINES_SQL = parse_sql("access_lines")
+# The valid records, the input of every traffic query.
+VALID_RECORDS_SQL = f"SELECT * EXCLUDE (is_valid) FROM ({PARSED_LINES_SQL}) WHERE is_valid"
+
+SCAN_LOG_LINES_SQL = "SELECT log_file, line_no, timezone('UTC', received_at) AS received_at, line FROM access_lines"
+PARSE_ACCESS_LOG_SQL = f"SELECT log_file, line_no, line, is_valid, {_TYPED} FROM ({PARSED_LINES_SQL})"
+VALID_RECORDS_OUTPUT_SQL = f"SELECT log_file, line_no, line, {_TYPED} FROM ({VALID_RECORDS_SQL})"
+FAILED_LINES_SQL = f"SELECT log_file, line_no, line FROM ({PARSED_LINES_SQL}) WHERE NOT is_valid"
+PARSE_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total, CAST(count_if(is_valid) AS BIGINT) AS valid,
+       CAST(count_if(NOT is_valid) AS BIGINT) AS failed
+FROM ({PARSED_LINES_SQL})"""
+FAILED_LINES_BY_FILE_SQL = f"""
+SELECT log_file, CAST(count(*) AS BIGINT) AS lines, CAST(count_if(NOT is_valid) AS BIGINT) AS failed
+FROM ({PARSED_LINES_SQL}) GROUP BY 1"""
+FAILED_LINES_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line NULLS FIRST, log_file NULLS FIRST, line_no NULLS FIRST) AS INT) AS position,
+       log_file, line_no, line
+FROM ({PARSED_LINES_SQL}) WHERE NOT is_valid
+ORDER BY line NULLS FIRST, log_file NULLS FIRST, line_no NULLS FIRST LIMIT 10"""
+FORMAT_ACCESS_LOG_SQL = """
+WITH r AS (
+  SELECT *, (CASE WHEN substr(utc_offset, 1, 1) = '-' THEN -1 ELSE 1 END)
+            * (CAST(substr(utc_offset, 2, 2) AS INT) * 3600 + CAST(substr(utc_offset, 4, 2) AS INT) * 60) AS off_s
+  FROM access_records)
+SELECT log_file, line_no,
+  host || ' ' || client_identd || ' ' || user_id || ' ['
+  || strftime(timezone('UTC', ts) + to_seconds(off_s), '%d/%b/%Y:%H:%M:%S') || ' ' || utc_offset || '] "'
+  || method || ' ' || endpoint || ' ' || protocol || '" ' || CAST(response_code AS VARCHAR) || ' '
+  || CAST(coalesce(content_size, 0) AS VARCHAR) AS line
+FROM r"""

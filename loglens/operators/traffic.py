@@ -245,6 +245,27 @@ def weekday_hour_requests(records: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- archived records
+
+
+def records_traffic_summary(archive: DataFrame) -> DataFrame:
+    """Daily traffic of archived typed records, copies of one (log_file, line_no) counted once.
+
+    The local date is ts shifted by the stored utc_offset. bytes ignores NULL sizes.
+    """
+    from loglens.functions.clf import offset_seconds
+
+    once = archive.dropDuplicates(["log_file", "line_no"])
+    secs = F.unix_seconds("ts") + offset_seconds(F.col("utc_offset"))
+    date = F.date_from_unix_date(F.floor(secs / 86400).cast("int")).alias("date")
+    return once.groupBy(date).agg(
+        _n().alias("requests"),
+        F.count_distinct("host").alias("hosts"),
+        F.count_if(F.col("response_code") == NOT_FOUND).alias("not_found"),
+        F.sum("content_size").cast("long").alias("bytes"),
+    )
+
+
 # ---------------------------------------------------------------- helpers
 
 
@@ -363,3 +384,13 @@ WEEKDAY_HOUR_REQUESTS_SQL = f"""
 SELECT CAST(isodow(ts_local) AS INT) AS weekday_number, CAST(hour(ts_local) AS INT) AS hour,
        CAST(count(*) AS BIGINT) AS requests
 FROM {_V} GROUP BY 1, 2"""
+RECORDS_TRAFFIC_SUMMARY_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM access_records),
+d AS (
+  SELECT *, CAST(timezone('UTC', ts) + to_seconds((CASE WHEN substr(utc_offset, 1, 1) = '-' THEN -1 ELSE 1 END)
+            * (CAST(substr(utc_offset, 2, 2) AS INT) * 3600 + CAST(substr(utc_offset, 4, 2) AS INT) * 60)) AS DATE) AS date
+  FROM r)
+SELECT date, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT host) AS BIGINT) AS hosts,
+       CAST(count_if(response_code = 404) AS BIGINT) AS not_found, CAST(sum(content_size) AS BIGINT) AS bytes
+FROM d GROUP BY 1"""

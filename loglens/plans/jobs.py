@@ -7,10 +7,23 @@ themselves take and return DataFrames and can be chained with ``df.transform``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loglens.operators import anomaly, filters, parse, quality, sketches, topk, traffic
+from loglens.plans import extracts, ingest, report
+from loglens.sources import output, tables, text
+from loglens.streaming import live
 
-from loglens.operators import parse, topk, traffic
-from loglens.sources import tables
+# Defaults of the parameterised jobs.
+PROXY_HOST = "cache-gw.proxy.example.net"
+RANGE_START = "01/Mar/2026:00:00:00 -0500"
+RANGE_END = "08/Mar/2026:00:00:00 -0500"
+LEGACY_RANGE_START = "01/Mar/2026:00:00:00 +0100"
+LEGACY_RANGE_END = "08/Mar/2026:00:00:00 +0100"
+EXTRACT_CODES = (404, 500)
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +209,183 @@ def top_not_found_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_endpoints_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_endpoints_per_date(records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- filters and extracts
+
+
+def filter_log(spark: SparkSession, data_dir: str, host: str = PROXY_HOST) -> DataFrame:
+    return filters.filter_log(parsed_lines(spark, data_dir), F.col("host") == F.lit(host))
+
+
+def filter_time_range(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    return filters.filter_time_range(parsed_lines(spark, data_dir), start, end)
+
+
+def filter_audit(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+    return filters.filter_audit(parsed_lines(spark, data_dir), filters.in_time_range(start, end))
+
+
+def multi_window_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "multi_window_extract", data_dir, out_dir)
+    return extracts.multi_window_extract(parsed_lines(spark, data_dir), tables.read_extract_windows(spark, data_dir), out)
+
+
+def window_extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filters.window_extract_audit(parsed_lines(spark, data_dir), tables.read_extract_windows(spark, data_dir))
+
+
+def time_range_extract(spark: SparkSession, data_dir: str, start: str = LEGACY_RANGE_START,
+                       end: str = LEGACY_RANGE_END, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "time_range_extract", data_dir, out_dir)
+    return extracts.time_range_extract(tables.read_legacy_lines(spark, data_dir), start, end, out).kept
+
+
+def filtered_extract(spark: SparkSession, data_dir: str, codes: tuple[int, ...] = EXTRACT_CODES,
+                     out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "filtered_extract", data_dir, out_dir)
+    predicate = F.col("response_code").isin(*codes)
+    return extracts.filtered_extract(tables.read_legacy_lines(spark, data_dir), predicate, out).kept
+
+
+# ---------------------------------------------------------------- encodings
+
+
+def scan_log_lines_latin9(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.decode_lines(tables.read_legacy_lines(spark, data_dir))
+
+
+def legacy_log_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "legacy_log_conversion", data_dir, out_dir)
+    return extracts.legacy_log_conversion(tables.read_legacy_lines(spark, data_dir), out)
+
+
+def write_log_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "write_log_lines", data_dir, out_dir)
+    return extracts.write_log_lines(tables.scan_log_lines(spark, data_dir), out)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dedupe_reshipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_reshipped_lines(tables.scan_log_lines(spark, data_dir))
+
+
+def log_file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = tables.scan_log_lines(spark, data_dir).select("log_file", "line_no").unionByName(
+        tables.read_legacy_lines(spark, data_dir).select("log_file", "line_no")
+    )
+    return quality.log_file_completeness(tables.read_log_files(spark, data_dir), landed)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_lines(tables.scan_log_lines(spark, data_dir))
+
+
+def late_lines(spark: SparkSession, data_dir: str, limit_seconds: int = 3600) -> DataFrame:
+    return quality.late_lines(records(spark, data_dir), limit_seconds)
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def parse_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "parse_and_quarantine", data_dir, out_dir)
+    return ingest.parse_and_quarantine(tables.scan_log_lines(spark, data_dir), out)
+
+
+def records_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "records_partitioned_write", data_dir, out_dir)
+    return ingest.records_partitioned_write(tables.scan_log_lines(spark, data_dir), out)
+
+
+def incremental_log_ingest(spark: SparkSession, data_dir: str, batch_files: int = 50,
+                           out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "incremental_log_ingest", data_dir, out_dir)
+    return ingest.incremental_log_ingest(
+        tables.read_log_files(spark, data_dir), tables.scan_log_lines(spark, data_dir), out, batch_files
+    )
+
+
+def records_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "records_upsert", data_dir, out_dir)
+    return ingest.records_upsert(tables.read_access_records(spark, data_dir), tables.scan_log_lines(spark, data_dir), out)
+
+
+def records_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return traffic.records_traffic_summary(tables.read_access_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- report
+
+
+def response_code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.response_code_shares(records(spark, data_dir))
+
+
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report.traffic_report(tables.scan_log_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sketches and analytics
+
+
+def approx_unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_unique_hosts(records(spark, data_dir))
+
+
+def approx_unique_hosts_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_unique_hosts_per_date(records(spark, data_dir))
+
+
+def content_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.content_size_percentiles(records(spark, data_dir))
+
+
+def approx_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_endpoints(records(spark, data_dir))
+
+
+def error_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.error_spike_detection(records(spark, data_dir))
+
+
+def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.host_behaviour_clusters(records(spark, data_dir))
+
+
+def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.request_volume_forecast(records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.landed_line_stream(spark, data_dir, file_glob=os.path.basename(tables.table_path(data_dir, "access_lines")))
+
+
+def streaming_parse_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "streaming_parse_ingest", data_dir, out_dir)
+    return live.streaming_parse_ingest(_landed(spark, data_dir), out)
+
+
+def streaming_requests_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "streaming_requests_per_hour", data_dir, out_dir)
+    return live.streaming_requests_per_hour(_landed(spark, data_dir), out)
+
+
+def streaming_not_found_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "streaming_not_found_alerts", data_dir, out_dir)
+    return live.streaming_not_found_alerts(_landed(spark, data_dir), out)
+
+
+def streaming_unique_hosts_per_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "streaming_unique_hosts_per_date", data_dir, out_dir)
+    return live.streaming_unique_hosts_per_date(_landed(spark, data_dir), out)
+
+
+def streaming_top_endpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = output.job_folder(spark, "streaming_top_endpoints", data_dir, out_dir)
+    return live.streaming_top_endpoints(_landed(spark, data_dir), out)
