@@ -28,7 +28,7 @@ EXTRACT_CODES = (404, 500)
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line with ``is_valid`` and its typed fields."""
-    return parse.parse_access_log(tables.scan_log_lines(spark, data_dir))
+    return parse.parse_access_log(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)))
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,21 @@ def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_lines")
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Parsing is CPU-bound. A few large, unsplittable files (one Parquet row
+    group each) would otherwise be parsed by a few tasks while the other cores
+    idle, so such a scan is redistributed round-robin before parsing. A scan
+    that already has a task per core (every large input) is left as it is and
+    costs no shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def read_legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ISO-8859-15 lines of the older server: log_file, line_no, raw."""
     return read_table(spark, data_dir, "legacy_lines")
