@@ -279,6 +279,10 @@ def log_file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_file_completeness(tables.read_log_files(spark, data_dir), landed)
 
 
+def incomplete_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flag_incomplete_files(log_file_completeness(spark, data_dir))
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_lines(tables.scan_log_lines(spark, data_dir))
 

@@ -61,6 +61,7 @@ REFERENCE_SQL: dict[str, str] = {
     "window_extract_audit": filters.WINDOW_EXTRACT_AUDIT_SQL,
     "dedupe_reshipped_lines": quality.DEDUPE_RESHIPPED_LINES_SQL,
     "log_file_completeness": quality.LOG_FILE_COMPLETENESS_SQL,
+    "incomplete_log_files": quality.INCOMPLETE_LOG_FILES_SQL,
     "repeated_lines": quality.REPEATED_LINES_SQL,
     "late_lines": quality.LATE_LINES_SQL,
     "parse_and_quarantine": ingest.PARSE_AND_QUARANTINE_SQL,
