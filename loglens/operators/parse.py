@@ -91,7 +91,6 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: b
     # Step 3: typed fields, NULL for invalid lines, behind a generator so that
     # later filters do not re-evaluate the parse.
     packed = F.struct(
-        *[F.col(c) for c in keep],
         F.col("_ok").alias("is_valid"),
         valid(part("host")).alias("host"),
         valid(part("client_identd")).alias("client_identd"),
@@ -106,7 +105,9 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: b
         valid(clf.size_to_int(part("content_size"))).alias("content_size"),
         *([valid(part("content_size")).alias("size_text")] if keep_size_text else []),
     )
-    return flagged.select(F.inline(F.array(packed)))
+    # Input columns pass beside the generator, not inside it, so a query that does
+    # not use them (most aggregates) lets the scan skip reading them.
+    return flagged.select(*keep, F.inline(F.array(packed)))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
