@@ -108,6 +108,16 @@ def instant_from_local(ts_local: Column, offset_secs: Column) -> Column:
     return F.timestamp_seconds(days * 86400 + secs_of_day - offset_secs)
 
 
+def instant_from_parts(ts_local: Column, secs_of_day: Column, offset_secs: Column) -> Column:
+    """The UTC instant of a wall clock whose seconds of day are already known.
+
+    Same result as ``instant_from_local`` without extracting hour, minute and
+    second from the timestamp again.
+    """
+    days = F.unix_date(ts_local.cast("date")).cast("long")
+    return F.timestamp_seconds(days * 86400 + secs_of_day - offset_secs)
+
+
 def size_to_int(text: Column) -> Column:
     """An integer size within 32-bit signed range, else 0 (for '-', 'n/a', decimals, overflow)."""
     is_integer = text.rlike(r"\A[+-]?[0-9]{1,10}\z")

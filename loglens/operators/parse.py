@@ -58,9 +58,11 @@ def _typed_fields(parts: Column) -> list[Column]:
         num("year"), clf.month_number(part("month_name")), num("day"), num("hour"), num("minute"), num("second")
     )
     offset_secs = clf.offset_seconds(part("utc_offset"))
+    secs_of_day = num("hour").cast("long") * 3600 + num("minute") * 60 + num("second")
     return [
         ts_local.alias("ts_local"),
         offset_secs.alias("_offset_secs"),
+        secs_of_day.alias("_secs_of_day"),
     ]
 
 
@@ -95,7 +97,7 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: b
         valid(part("host")).alias("host"),
         valid(part("client_identd")).alias("client_identd"),
         valid(part("user_id")).alias("user_id"),
-        valid(clf.instant_from_local(F.col("ts_local"), F.col("_offset_secs"))).alias("ts"),
+        valid(clf.instant_from_parts(F.col("ts_local"), F.col("_secs_of_day"), F.col("_offset_secs"))).alias("ts"),
         valid(F.col("ts_local")).alias("ts_local"),
         valid(part("utc_offset")).alias("utc_offset"),
         valid(part("method")).alias("method"),
