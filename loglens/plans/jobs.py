@@ -353,13 +353,13 @@ def late_lines(spark: SparkSession, data_dir: str, limit_seconds: int = 3600) ->
 def parse_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingest into a typed records table and a quarantine; per-file counts."""
     out = output.job_folder(spark, "parse_and_quarantine", data_dir, out_dir)
-    return ingest.parse_and_quarantine(tables.scan_log_lines(spark, data_dir), out)
+    return ingest.parse_and_quarantine(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)), out)
 
 
 def records_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid records written partitioned by local date; rows per date."""
     out = output.job_folder(spark, "records_partitioned_write", data_dir, out_dir)
-    return ingest.records_partitioned_write(tables.scan_log_lines(spark, data_dir), out)
+    return ingest.records_partitioned_write(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)), out)
 
 
 def incremental_log_ingest(spark: SparkSession, data_dir: str, batch_files: int = 50,
@@ -392,7 +392,7 @@ def response_code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole traffic report as one long table, from one parse."""
-    return report.traffic_report(tables.scan_log_lines(spark, data_dir))
+    return report.traffic_report(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- sketches and analytics
