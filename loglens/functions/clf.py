@@ -69,7 +69,8 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 def clf_parts(line: Column) -> Column:
     """array<string> of the 15 groups; element 0 is '' when the line is not CLF."""
-    return F.split(F.regexp_replace(line, F.lit(_MATCH_OR_EMPTY), F.lit(_JOINED_GROUPS)), "\t")
+    # The limit equals the number of groups; it also lets the split stop early.
+    return F.split(F.regexp_replace(line, F.lit(_MATCH_OR_EMPTY), F.lit(_JOINED_GROUPS)), "\t", _GROUPS)
 
 
 def month_number(name: Column) -> Column:
