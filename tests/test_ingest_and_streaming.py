@@ -89,3 +89,26 @@ def test_streaming_ingest_survives_a_restart(spark, sf001, scratch):
     on_time = live.on_time(want)
     expected = on_time.groupBy(F.window("ts", "1 hour").start.alias("window_start")).count()
     assert _rows(hourly, ["window_start", "requests"]) == _rows(expected, ["window_start", "count"])
+
+
+def test_streaming_aggregates_survive_a_restart(spark, sf001, scratch):
+    lines = tables.scan_log_lines(spark, sf001)
+    landing = os.path.join(scratch, "landing")
+    cut = lines.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    lines.where(F.col("received_at") <= cut).write.parquet(os.path.join(landing, "a"))
+
+    def stream():
+        return live.landed_line_stream(spark, os.path.join(landing, "*"))
+
+    hosts_out, top_out = os.path.join(scratch, "hosts"), os.path.join(scratch, "top")
+    live.streaming_unique_hosts_per_date(stream(), hosts_out)
+    live.streaming_top_endpoints(stream(), top_out)
+    lines.where(F.col("received_at") > cut).write.parquet(os.path.join(landing, "b"))
+    hosts = live.streaming_unique_hosts_per_date(stream(), hosts_out)
+    top = live.streaming_top_endpoints(stream(), top_out)
+
+    from loglens.operators import topk, traffic
+
+    records = parse.valid_records(parse.parse_access_log(lines))
+    assert _rows(hosts, ["date", "hosts"]) == _rows(traffic.unique_hosts_per_date(records), ["date", "hosts"])
+    assert _rows(top, ["rank", "endpoint", "requests"]) == _rows(topk.top_endpoints(records), ["rank", "endpoint", "requests"])

@@ -62,3 +62,12 @@ def test_time_range_extract_writes_original_bytes_and_counts(spark, sf01, scratc
 def test_reversed_range_is_empty(spark, sf001):
     parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf001))
     assert filters.filter_time_range(parsed, "08/Mar/2026:00:00:00 -0500", "01/Mar/2026:00:00:00 -0500").count() == 0
+
+
+def test_window_join_paths_agree(spark, sf01):
+    parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf01))
+    windows = tables.read_extract_windows(spark, sf01)
+    cols = ["window_id", "log_file", "line_no"]
+    broadcast = sorted(map(tuple, filters.lines_in_windows(parsed, windows).select(*cols).collect()))
+    bucketed = sorted(map(tuple, filters.lines_in_windows(parsed, windows, max_broadcast=0).select(*cols).collect()))
+    assert broadcast == bucketed and broadcast
