@@ -73,67 +73,83 @@ def clf_parts(line: Column) -> Column:
     return F.split(F.regexp_replace(line, F.lit(_MATCH_OR_EMPTY), F.lit(_JOINED_GROUPS)), "\t", _GROUPS)
 
 
-def month_number(name: Column) -> Column:
+# The typed-field rules below are built as SQL expression text over column or
+# element references (such as ``_parts[4]``). One ``F.expr`` call then hands the
+# whole expression to Spark's parser, which is much cheaper than assembling it
+# from hundreds of Column calls; the rules themselves are plain Spark SQL.
+
+_MONTH_ARRAY = "array(" + ", ".join(f"'{m}'" for m in MONTHS) + ")"
+
+
+def month_number_sql(name: str) -> str:
     """1-12 for an English month abbreviation in any case, else 0."""
-    return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(name)).try_cast("int")
+    return f"CAST(array_position({_MONTH_ARRAY}, lower({name})) AS INT)"
 
 
-def offset_seconds(offset: Column) -> Column:
+def offset_seconds_sql(offset: str) -> str:
     """Signed seconds east of UTC for '+hhmm' text, NULL beyond +-18:00 or for minutes over 59."""
-    hh = F.substring(offset, 2, 2).try_cast("int")
-    mm = F.substring(offset, 4, 2).try_cast("int")
-    magnitude = hh * 3600 + mm * 60
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    return F.when((mm <= 59) & (magnitude <= 18 * 3600), sign * magnitude)
+    hh = f"try_cast(substring({offset}, 2, 2) AS INT)"
+    mm = f"try_cast(substring({offset}, 4, 2) AS INT)"
+    magnitude = f"({hh} * 3600 + {mm} * 60)"
+    sign = f"(CASE WHEN substring({offset}, 1, 1) = '-' THEN -1 ELSE 1 END)"
+    return f"(CASE WHEN {mm} <= 59 AND {magnitude} <= {18 * 3600} THEN {sign} * {magnitude} END)"
 
 
-def local_timestamp(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+def local_timestamp_sql(year: str, month: str, day: str, hour: str, minute: str, second: str) -> str:
     """TIMESTAMP_NTZ of a real calendar date and time of day, else NULL.
 
     ``make_timestamp_ntz`` would roll second 60 into the next minute, so hour,
     minute and second are range-checked first; impossible dates give NULL.
     """
-    ok = (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    ok = f"{hour} <= 23 AND {minute} <= 59 AND {second} <= 59"
+    return f"(CASE WHEN {ok} THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second}) END)"
+
 
+def seconds_of_day_sql(hour: str, minute: str, second: str) -> str:
+    return f"(CAST({hour} AS BIGINT) * 3600 + {minute} * 60 + {second})"
 
-def instant_from_local(ts_local: Column, offset_secs: Column) -> Column:
+
+def instant_sql(ts_local: str, secs_of_day: str, offset_secs: str) -> str:
     """The UTC instant (TIMESTAMP) of a wall clock read at a fixed offset.
 
-    Pure arithmetic on the wall clock, so the session time zone plays no part.
+    Pure arithmetic (days since the epoch of the wall-clock date, seconds of the
+    day, minus the offset), so the session time zone plays no part.
     """
-    days = F.unix_date(ts_local.cast("date")).cast("long")
-    secs_of_day = (
-        F.hour(ts_local).cast("long") * 3600 + F.minute(ts_local).cast("long") * 60 + F.second(ts_local).cast("long")
-    )
-    return F.timestamp_seconds(days * 86400 + secs_of_day - offset_secs)
+    days = f"CAST(unix_date(CAST({ts_local} AS DATE)) AS BIGINT)"
+    return f"timestamp_seconds({days} * 86400 + {secs_of_day} - {offset_secs})"
 
 
-def instant_from_parts(ts_local: Column, secs_of_day: Column, offset_secs: Column) -> Column:
-    """The UTC instant of a wall clock whose seconds of day are already known.
+def _size_sql(text: str, otherwise: str) -> str:
+    as_long = f"(CASE WHEN {text} RLIKE '^[+-]?[0-9]{{1,10}}$' THEN try_cast({text} AS BIGINT) END)"
+    return f"coalesce(CASE WHEN {as_long} BETWEEN -2147483648 AND 2147483647 THEN CAST({as_long} AS INT) END, {otherwise})"
 
-    Same result as ``instant_from_local`` without extracting hour, minute and
-    second from the timestamp again.
-    """
-    days = F.unix_date(ts_local.cast("date")).cast("long")
-    return F.timestamp_seconds(days * 86400 + secs_of_day - offset_secs)
 
+def size_to_int_sql(text: str) -> str:
+    """An integer size within 32-bit signed range, else 0 (for '-', 'n/a', decimals, overflow).
 
-def size_to_int(text: Column) -> Column:
-    """An integer size within 32-bit signed range, else 0 (for '-', 'n/a', decimals, overflow)."""
-    is_integer = text.rlike(r"\A[+-]?[0-9]{1,10}\z")
-    as_long = F.when(is_integer, text.try_cast("long"))
-    return F.coalesce(
-        F.when(as_long.between(-(2**31), 2**31 - 1), as_long.try_cast("int")),
-        F.lit(0),
-    )
+    ``text`` is a size token, which holds no white space.
+    """
+    return _size_sql(text, "0")
 
 
-def size_or_null(text: Column) -> Column:
+def size_or_null_sql(text: str) -> str:
     """An integer size within 32-bit signed range, else NULL."""
-    is_integer = text.rlike(r"\A[+-]?[0-9]{1,10}\z")
-    as_long = F.when(is_integer, text.try_cast("long"))
-    return F.when(as_long.between(-(2**31), 2**31 - 1), as_long.try_cast("int"))
+    return _size_sql(text, "CAST(NULL AS INT)")
+
+
+def offset_seconds(offset_col: str) -> Column:
+    """Column of ``offset_seconds_sql`` over a named column."""
+    return F.expr(offset_seconds_sql(f"`{offset_col}`"))
+
+
+def size_or_null(text_col: str) -> Column:
+    """Column of ``size_or_null_sql`` over a named column."""
+    return F.expr(size_or_null_sql(f"`{text_col}`"))
+
+
+def size_to_int(text_col: str) -> Column:
+    """Column of ``size_to_int_sql`` over a named column."""
+    return F.expr(size_to_int_sql(f"`{text_col}`"))
 
 
 # Bounds such as extract windows are CLF times with offset; the month may be in any case.
@@ -145,22 +161,23 @@ _TIME_OR_EMPTY = r"(?s)\A(?:" + CLF_TIME.removeprefix(r"\A").removesuffix(r"\z")
 
 def clf_time_parts(text: Column) -> Column:
     """array<string> of day, month name, year, hour, minute, second, offset; '' when unreadable."""
-    return F.split(F.regexp_replace(text, F.lit(_TIME_OR_EMPTY), F.lit("$1\t$2\t$3\t$4\t$5\t$6\t$7")), "\t")
+    return F.split(F.regexp_replace(text, F.lit(_TIME_OR_EMPTY), F.lit("$1\t$2\t$3\t$4\t$5\t$6\t$7")), "\t", 7)
 
 
-def instant_of_time_parts(parts: Column) -> Column:
-    """TIMESTAMP instant of the parts of ``clf_time_parts``, NULL when they do not read.
+def instant_of_time_parts(parts_col: str) -> Column:
+    """TIMESTAMP instant of a column holding ``clf_time_parts``, NULL when they do not read.
 
     Apply it to a column that holds the parts (not to the ``clf_time_parts``
     expression itself), so the regex runs once.
     """
 
-    def num(i: int) -> Column:
-        return F.when(parts.getItem(i) != "", parts.getItem(i).try_cast("int"))
+    def num(i: int) -> str:
+        return f"try_cast(`{parts_col}`[{i}] AS INT)"
 
-    local = local_timestamp(num(2), month_number(parts.getItem(1)), num(0), num(3), num(4), num(5))
-    off = offset_seconds(parts.getItem(6))
-    return F.when(local.isNotNull() & off.isNotNull(), instant_from_local(local, off))
+    local = local_timestamp_sql(num(2), month_number_sql(f"`{parts_col}`[1]"), num(0), num(3), num(4), num(5))
+    off = offset_seconds_sql(f"`{parts_col}`[6]")
+    secs = seconds_of_day_sql(num(3), num(4), num(5))
+    return F.expr(f"CASE WHEN {local} IS NOT NULL AND {off} IS NOT NULL THEN {instant_sql(local, secs, off)} END")
 
 
 def format_clf_time(ts_local: Column) -> Column:

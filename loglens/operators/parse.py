@@ -45,27 +45,52 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _typed_fields(parts: Column) -> list[Column]:
-    """is_valid and the typed record fields, from the 15 groups of ``clf.clf_parts``."""
+def _part(name: str) -> str:
+    return f"_parts[{clf.FIELD_INDEX[name]}]"
 
-    def part(name: str) -> Column:
-        return parts.getItem(clf.FIELD_INDEX[name])
 
-    def num(name: str) -> Column:
-        return F.when(part(name) != "", part(name).try_cast("int"))
+def _num(name: str) -> str:
+    return f"try_cast({_part(name)} AS INT)"
 
-    ts_local = clf.local_timestamp(
-        num("year"), clf.month_number(part("month_name")), num("day"), num("hour"), num("minute"), num("second")
+
+def _timing_sql() -> list[str]:
+    """SQL of the wall clock, offset and seconds of day, which decide validity."""
+    ts_local = clf.local_timestamp_sql(
+        _num("year"), clf.month_number_sql(_part("month_name")), _num("day"), _num("hour"), _num("minute"),
+        _num("second"),
     )
-    offset_secs = clf.offset_seconds(part("utc_offset"))
-    secs_of_day = num("hour").cast("long") * 3600 + num("minute") * 60 + num("second")
     return [
-        ts_local.alias("ts_local"),
-        offset_secs.alias("_offset_secs"),
-        secs_of_day.alias("_secs_of_day"),
+        f"{ts_local} AS ts_local",
+        f"{clf.offset_seconds_sql(_part('utc_offset'))} AS _offset_secs",
+        f"{clf.seconds_of_day_sql(_num('hour'), _num('minute'), _num('second'))} AS _secs_of_day",
     ]
 
 
+def _record_struct_sql(keep_size_text: bool) -> str:
+    """SQL of the struct of is_valid and the typed fields, NULL for invalid lines."""
+
+    def valid(expr: str, name: str) -> str:
+        return f"'{name}', CASE WHEN _ok THEN {expr} END"
+
+    fields = [
+        "'is_valid', _ok",
+        valid(_part("host"), "host"),
+        valid(_part("client_identd"), "client_identd"),
+        valid(_part("user_id"), "user_id"),
+        valid(clf.instant_sql("ts_local", "_secs_of_day", "_offset_secs"), "ts"),
+        valid("ts_local", "ts_local"),
+        valid(_part("utc_offset"), "utc_offset"),
+        valid(_part("method"), "method"),
+        valid(_part("endpoint"), "endpoint"),
+        valid(_part("protocol"), "protocol"),
+        valid(_num("response_code"), "response_code"),
+        valid(clf.size_to_int_sql(_part("content_size")), "content_size"),
+    ]
+    if keep_size_text:
+        fields.append(valid(_part("content_size"), "size_text"))
+    return f"named_struct({', '.join(fields)})"
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: bool = False) -> DataFrame:
     """One row per input row: the input columns, ``is_valid`` and the typed fields.
 
@@ -74,42 +99,17 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: b
     protocol is '' when absent, and a size that is not a 32-bit integer reads as 0.
     With ``keep_size_text`` the size token is kept as written in ``size_text``.
     """
-    keep = list(lines.columns)
+    keep = [F.col(c) for c in lines.columns]
     # Step 1: one regex pass per line.
     with_parts = lines.select(*keep, clf.clf_parts(F.col(line_col)).alias("_parts"))
-    parts = F.col("_parts")
-
-    def part(name: str) -> Column:
-        return parts.getItem(clf.FIELD_INDEX[name])
-
     # Step 2: the wall clock and offset, which decide validity.
-    timed = with_parts.select(*keep, "_parts", *_typed_fields(parts))
-    is_valid = F.col("ts_local").isNotNull() & F.col("_offset_secs").isNotNull()
-
-    def valid(c: Column) -> Column:
-        return F.when(F.col("_ok"), c)
-
-    flagged = timed.select("*", is_valid.alias("_ok"))
+    timed = with_parts.select(*keep, F.col("_parts"), *[F.expr(e) for e in _timing_sql()])
+    flagged = timed.select("*", F.expr("ts_local IS NOT NULL AND _offset_secs IS NOT NULL").alias("_ok"))
     # Step 3: typed fields, NULL for invalid lines, behind a generator so that
-    # later filters do not re-evaluate the parse.
-    packed = F.struct(
-        F.col("_ok").alias("is_valid"),
-        valid(part("host")).alias("host"),
-        valid(part("client_identd")).alias("client_identd"),
-        valid(part("user_id")).alias("user_id"),
-        valid(clf.instant_from_parts(F.col("ts_local"), F.col("_secs_of_day"), F.col("_offset_secs"))).alias("ts"),
-        valid(F.col("ts_local")).alias("ts_local"),
-        valid(part("utc_offset")).alias("utc_offset"),
-        valid(part("method")).alias("method"),
-        valid(part("endpoint")).alias("endpoint"),
-        valid(part("protocol")).alias("protocol"),
-        valid(part("response_code").try_cast("int")).alias("response_code"),
-        valid(clf.size_to_int(part("content_size"))).alias("content_size"),
-        *([valid(part("content_size")).alias("size_text")] if keep_size_text else []),
-    )
-    # Input columns pass beside the generator, not inside it, so a query that does
-    # not use them (most aggregates) lets the scan skip reading them.
-    return flagged.select(*keep, F.inline(F.array(packed)))
+    # later filters do not re-evaluate the parse. Input columns pass beside the
+    # generator, not inside it, so a query that does not use them (most
+    # aggregates) lets the scan skip reading them.
+    return flagged.select(*keep, F.expr(f"inline(array({_record_struct_sql(keep_size_text)}))"))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def format_access_log(records: DataFrame) -> DataFrame:
     """
     # A timestamp -> timestamp_ntz cast goes through the session zone, so the
     # wall clock is computed from epoch seconds instead.
-    offset = clf.offset_seconds(F.col("utc_offset"))
+    offset = clf.offset_seconds("utc_offset")
     local = _utc_wall_clock(F.unix_seconds(F.col("ts")) + offset)
     line = F.concat(
         F.col("host"),

@@ -256,7 +256,7 @@ def records_traffic_summary(archive: DataFrame) -> DataFrame:
     from loglens.functions.clf import offset_seconds
 
     once = archive.dropDuplicates(["log_file", "line_no"])
-    secs = F.unix_seconds("ts") + offset_seconds(F.col("utc_offset"))
+    secs = F.unix_seconds("ts") + offset_seconds("utc_offset")
     date = F.date_from_unix_date(F.floor(secs / 86400).cast("int")).alias("date")
     return once.groupBy(date).agg(
         _n().alias("requests"),

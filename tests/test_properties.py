@@ -28,7 +28,7 @@ sizes = st.one_of(
 @given(st.lists(sizes, min_size=1, max_size=40))
 def test_size_reading_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
-    got = [r[0] for r in df.select(clf.size_to_int(F.col("s"))).collect()]
+    got = [r[0] for r in df.select(clf.size_to_int("s")).collect()]
     assert got == [python_size(v) for v in values]
 
 
