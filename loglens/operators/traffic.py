@@ -245,6 +245,33 @@ def weekday_hour_requests(records: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- per server
+
+
+def server_of_file() -> Column:
+    """The server name in a rotated file's path, /var/log/<server>/access.log-YYYYMMDD."""
+    return F.regexp_extract(F.col("log_file"), r"^/var/log/([^/]+)/", 1)
+
+
+def server_traffic_per_date(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Requests, bytes, 404s and distinct hosts per server and local date.
+
+    The server comes from the manifest entry of the record's file, or from the
+    file's path when the manifest does not list it. The manifest has one row per
+    file; adaptive execution broadcasts it when it is measured small.
+    """
+    servers = manifest.select("log_file", F.col("server").alias("_server"))
+    tagged = records.join(servers, "log_file", "left").withColumn(
+        "server", F.coalesce(F.col("_server"), server_of_file())
+    )
+    return tagged.groupBy("server", local_date().alias("date")).agg(
+        _n().alias("requests"),
+        F.coalesce(F.sum("content_size"), F.lit(0)).cast("long").alias("bytes"),
+        F.count_if(F.col("response_code") == NOT_FOUND).alias("not_found"),
+        F.count_distinct("host").alias("hosts"),
+    )
+
+
 # ---------------------------------------------------------------- archived records
 
 
@@ -394,3 +421,11 @@ d AS (
 SELECT date, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT host) AS BIGINT) AS hosts,
        CAST(count_if(response_code = 404) AS BIGINT) AS not_found, CAST(sum(content_size) AS BIGINT) AS bytes
 FROM d GROUP BY 1"""
+SERVER_TRAFFIC_PER_DATE_SQL = f"""
+SELECT coalesce(f.server, regexp_extract(v.log_file, '^/var/log/([^/]+)/', 1)) AS server,
+       CAST(v.ts_local AS DATE) AS date, CAST(count(*) AS BIGINT) AS requests,
+       CAST(coalesce(sum(v.content_size), 0) AS BIGINT) AS bytes,
+       CAST(count_if(v.response_code = 404) AS BIGINT) AS not_found,
+       CAST(count(DISTINCT v.host) AS BIGINT) AS hosts
+FROM {_V} v LEFT JOIN log_files f ON f.log_file = v.log_file
+GROUP BY 1, 2"""

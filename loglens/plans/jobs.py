@@ -214,6 +214,16 @@ def requests_per_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.requests_per_date_hour(records(spark, data_dir))
 
 
+def server_traffic_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, bytes, 404s and distinct hosts per server and local date."""
+    recs = parse.valid_records(
+        parse.parse_access_log(
+            tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)).select("log_file", "line")
+        )
+    )
+    return traffic.server_traffic_per_date(recs, tables.read_log_files(spark, data_dir))
+
+
 def weekday_hour_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per ISO weekday and local hour, for a weekly heat map."""
     return traffic.weekday_hour_requests(records(spark, data_dir))

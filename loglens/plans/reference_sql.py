@@ -47,6 +47,7 @@ REFERENCE_SQL: dict[str, str] = {
     "requests_per_hour": traffic.REQUESTS_PER_HOUR_SQL,
     "requests_per_date_hour": traffic.REQUESTS_PER_DATE_HOUR_SQL,
     "weekday_hour_requests": traffic.WEEKDAY_HOUR_REQUESTS_SQL,
+    "server_traffic_per_date": traffic.SERVER_TRAFFIC_PER_DATE_SQL,
     "records_traffic_summary": traffic.RECORDS_TRAFFIC_SUMMARY_SQL,
     "top_endpoints": topk.TOP_ENDPOINTS_SQL,
     "top_error_endpoints": topk.TOP_ERROR_ENDPOINTS_SQL,
