@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import anomaly, filters, parse, quality, sketches, topk, traffic
+from loglens.operators import anomaly, filters, parse, quality, sessions, sketches, topk, traffic
 from loglens.plans import extracts, ingest, report
 from loglens.sources import output, tables, text
 from loglens.streaming import live
@@ -224,6 +224,11 @@ def server_traffic_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.server_traffic_per_date(recs, tables.read_log_files(spark, data_dir))
 
 
+def sessions_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per client host: runs of requests without a gap over 30 minutes."""
+    return sessions.host_sessions(records(spark, data_dir))
+
+
 def weekday_hour_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per ISO weekday and local hour, for a weekly heat map."""
     return traffic.weekday_hour_requests(records(spark, data_dir))

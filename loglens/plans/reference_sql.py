@@ -7,7 +7,7 @@ Latin-9 byte handling) have no entry; their tests check properties instead.
 
 from __future__ import annotations
 
-from loglens.operators import anomaly, filters, parse, quality, topk, traffic
+from loglens.operators import anomaly, filters, parse, quality, sessions, topk, traffic
 from loglens.plans import ingest, report
 from loglens.streaming import live
 
@@ -48,6 +48,7 @@ REFERENCE_SQL: dict[str, str] = {
     "requests_per_date_hour": traffic.REQUESTS_PER_DATE_HOUR_SQL,
     "weekday_hour_requests": traffic.WEEKDAY_HOUR_REQUESTS_SQL,
     "server_traffic_per_date": traffic.SERVER_TRAFFIC_PER_DATE_SQL,
+    "sessions_per_host": sessions.SESSIONS_PER_HOST_SQL,
     "records_traffic_summary": traffic.RECORDS_TRAFFIC_SUMMARY_SQL,
     "top_endpoints": topk.TOP_ENDPOINTS_SQL,
     "top_error_endpoints": topk.TOP_ERROR_ENDPOINTS_SQL,

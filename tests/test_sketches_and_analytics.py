@@ -75,3 +75,22 @@ def test_forecast_horizon(spark, sf01):
     assert all(r["forecast_requests"] >= 0 for r in out)
     last = rec.agg(F.max("ts")).first()[0]
     assert out[0]["hour_start"] > last - dt.timedelta(hours=1)
+
+
+def test_sessions_cross_hour_boundaries(spark):
+    from loglens.operators import sessions
+
+    # made-up requests: host a is active every 20 minutes for 5 hours (one visit),
+    # host b has two visits split by a 31-minute gap, host c a single request
+    base = dt.datetime(2026, 3, 1, 0, 50)
+    rows = [("a", base + dt.timedelta(minutes=20 * i)) for i in range(16)]
+    rows += [("b", base), ("b", base + dt.timedelta(minutes=30)), ("b", base + dt.timedelta(minutes=61))]
+    rows += [("c", base), ("c", base)]
+    df = spark.createDataFrame(rows, "host string, ts timestamp")
+    out = sorted(tuple(r) for r in sessions.host_sessions(df).collect())
+    assert out == [
+        ("a", base, base + dt.timedelta(minutes=300), 16, 18000),
+        ("b", base, base + dt.timedelta(minutes=30), 2, 1800),
+        ("b", base + dt.timedelta(minutes=61), base + dt.timedelta(minutes=61), 1, 0),
+        ("c", base, base, 2, 0),
+    ]
