@@ -438,6 +438,11 @@ def error_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.error_spike_detection(records(spark, data_dir))
 
 
+def status_shift_per_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoint-dates whose non-200 share jumps above the endpoint's share over the previous week."""
+    return anomaly.status_shift_per_endpoint(records(spark, data_dir))
+
+
 def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts grouped by traffic behaviour (k-means), to tell crawlers, proxies and people apart."""
     return anomaly.host_behaviour_clusters(records(spark, data_dir))

@@ -73,6 +73,7 @@ REFERENCE_SQL: dict[str, str] = {
     "response_code_shares": report.RESPONSE_CODE_SHARES_SQL,
     "traffic_report": report.TRAFFIC_REPORT_SQL,
     "error_spike_detection": anomaly.ERROR_SPIKE_DETECTION_SQL,
+    "status_shift_per_endpoint": anomaly.STATUS_SHIFT_PER_ENDPOINT_SQL,
     "streaming_parse_ingest": ingest.STREAMING_PARSE_INGEST_SQL,
     "streaming_requests_per_hour": live.STREAMING_REQUESTS_PER_HOUR_SQL,
     "streaming_not_found_alerts": live.STREAMING_NOT_FOUND_ALERTS_SQL,
