@@ -94,3 +94,18 @@ def test_sessions_cross_hour_boundaries(spark):
         ("b", base + dt.timedelta(minutes=61), base + dt.timedelta(minutes=61), 1, 0),
         ("c", base, base, 2, 0),
     ]
+
+
+def test_status_shift_flags_an_endpoint_that_starts_failing(spark):
+    # made-up traffic: /a answers 200 for a week, then half of its requests fail;
+    # /b fails steadily at 50% and is never flagged
+    day0 = dt.datetime(2026, 3, 1, 12)
+    rows = []
+    for d in range(8):
+        for i in range(40):
+            ts = day0 + dt.timedelta(days=d, minutes=i)
+            rows.append(("/a", ts, ts, 500 if d == 7 and i % 2 == 0 else 200))
+            rows.append(("/b", ts, ts, 500 if i % 2 == 0 else 200))
+    df = spark.createDataFrame(rows, "endpoint string, ts timestamp, ts_local timestamp_ntz, response_code int")
+    out = [tuple(r) for r in anomaly.status_shift_per_endpoint(df).collect()]
+    assert out == [("/a", dt.date(2026, 3, 8), 40, 20, 0.5, 0.0)]
