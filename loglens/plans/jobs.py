@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +53,10 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed records of valid lines, repeats kept."""
-    return records(spark, data_dir).select("log_file", "line_no", "line", *parse.RECORD_COLUMNS)
+    """The parsed records of valid lines, repeats kept, persisted (memory, then disk) so that
+    later queries on the returned DataFrame reuse them without parsing again."""
+    out = records(spark, data_dir).select("log_file", "line_no", "line", *parse.RECORD_COLUMNS)
+    return out.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
