@@ -55,9 +55,13 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
     costs no shuffle.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    # Hashing the file position spreads rows evenly without the local sort that a
+    # deterministic round-robin repartition needs.
+    if {"log_file", "line_no"} <= set(lines.columns):
+        return lines.repartition(cores, "log_file", "line_no")
+    return lines.repartition(cores)
 
 
 def read_legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
