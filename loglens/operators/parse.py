@@ -112,6 +112,26 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: b
     return flagged.select(*keep, F.expr(f"inline(array({_record_struct_sql(keep_size_text)}))"))
 
 
+def lines_possibly_with_status(lines: DataFrame, code: int, line_col: str = "line") -> DataFrame:
+    """Drop lines that cannot be valid with status ``code``, before the costly parse.
+
+    In a valid line the status follows the request's closing quote and one space
+    and is followed by one space, so ``" 404 `` must occur in every valid 404
+    line. A cheap substring test then spares the regex most lines of a query
+    that only counts one status.
+    """
+    return lines.where(F.col(line_col).contains(f'" {code:03d} '))
+
+
+def lines_possibly_from_host(lines: DataFrame, host: str, line_col: str = "line") -> DataFrame:
+    """Drop lines that cannot be valid requests of ``host``, before the costly parse.
+
+    A valid line starts with its host and one space; Parquet can also use the
+    prefix to skip row groups.
+    """
+    return lines.where(F.col(line_col).startswith(host + " "))
+
+
 def valid_records(parsed: DataFrame) -> DataFrame:
     """The parsed rows of valid lines, repeats kept, without the ``is_valid`` flag."""
     return parsed.where(F.col("is_valid")).drop("is_valid")

@@ -37,6 +37,13 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.valid_records(parsed_lines(spark, data_dir))
 
 
+def not_found_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records with status 404; other lines are dropped before the parse."""
+    lines = parse.lines_possibly_with_status(tables.scan_log_lines(spark, data_dir), traffic.NOT_FOUND)
+    parsed = parse.parse_access_log(tables.spread_for_parsing(lines))
+    return parse.valid_records(parsed).where(F.col("response_code") == traffic.NOT_FOUND)
+
+
 # ---------------------------------------------------------------- scan and parse
 
 
@@ -149,12 +156,12 @@ def avg_requests_per_host_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def not_found_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """404 responses per day of month."""
-    return traffic.not_found_per_day(records(spark, data_dir))
+    return traffic.not_found_per_day(not_found_records(spark, data_dir))
 
 
 def not_found_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """404 responses per local hour of day over all days."""
-    return traffic.not_found_per_hour(records(spark, data_dir))
+    return traffic.not_found_per_hour(not_found_records(spark, data_dir))
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +186,7 @@ def unique_hosts_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """404 responses per local calendar date."""
-    return traffic.not_found_per_date(records(spark, data_dir))
+    return traffic.not_found_per_date(not_found_records(spark, data_dir))
 
 
 def avg_requests_per_host_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +259,7 @@ def top_error_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_not_found_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 endpoints that most often answered 404, ranked."""
-    return topk.top_not_found_endpoints(records(spark, data_dir))
+    return topk.top_not_found_endpoints(not_found_records(spark, data_dir))
 
 
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +269,7 @@ def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_not_found_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 hosts that received most 404 responses, ranked."""
-    return topk.top_not_found_hosts(records(spark, data_dir))
+    return topk.top_not_found_hosts(not_found_records(spark, data_dir))
 
 
 def top_endpoints_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +282,9 @@ def top_endpoints_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_log(spark: SparkSession, data_dir: str, host: str = PROXY_HOST) -> DataFrame:
     """Original text of the valid lines of one host (exact match)."""
-    return filters.filter_log(parsed_lines(spark, data_dir), F.col("host") == F.lit(host))
+    lines = parse.lines_possibly_from_host(tables.scan_log_lines(spark, data_dir), host)
+    parsed = parse.parse_access_log(tables.spread_for_parsing(lines))
+    return filters.filter_log(parsed, F.col("host") == F.lit(host))
 
 
 def filter_time_range(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:

@@ -182,3 +182,18 @@ def test_traffic_report_sections(ten):
         "avg_requests_per_host_per_day": 3,
         "avg_requests_per_weekday": 3,
     }
+
+
+def test_prefilters_never_drop_a_matching_valid_line(spark, data_root):
+    import os
+
+    from loglens.sources import tables
+
+    for d in ("odd", "sf0.01"):
+        lines = tables.scan_log_lines(spark, os.path.join(data_root, d))
+        full = parse.valid_records(parse.parse_access_log(lines))
+        pre404 = parse.valid_records(parse.parse_access_log(parse.lines_possibly_with_status(lines, 404)))
+        assert full.where("response_code = 404").count() == pre404.where("response_code = 404").count()
+        host = "cache-gw.proxy.example.net"
+        prehost = parse.valid_records(parse.parse_access_log(parse.lines_possibly_from_host(lines, host)))
+        assert full.where(F.col("host") == host).count() == prehost.where(F.col("host") == host).count()
