@@ -1,14 +1,14 @@
 """DuckDB SQL that states the expected result of each job, keyed by job name.
 
 The SQL lives beside each job's code; this module only collects it. Jobs whose
-result SQL cannot state exactly (approximate sketches, clustering, forecasts,
-Latin-9 byte handling) have no entry; their tests check properties instead.
+result SQL cannot state exactly (approximate sketches, clustering, forecasts)
+have no entry; their tests check properties instead.
 """
 
 from __future__ import annotations
 
 from loglens.operators import anomaly, filters, parse, quality, sessions, topk, traffic
-from loglens.plans import ingest, report
+from loglens.plans import extracts, ingest, report
 from loglens.streaming import live
 
 REFERENCE_SQL: dict[str, str] = {
@@ -60,6 +60,11 @@ REFERENCE_SQL: dict[str, str] = {
     "filter_time_range": filters.FILTER_TIME_RANGE_SQL,
     "filter_audit": filters.FILTER_AUDIT_SQL,
     "multi_window_extract": filters.MULTI_WINDOW_EXTRACT_SQL,
+    "time_range_extract": extracts.TIME_RANGE_EXTRACT_SQL,
+    "filtered_extract": extracts.FILTERED_EXTRACT_SQL,
+    "scan_log_lines_latin9": extracts.SCAN_LOG_LINES_LATIN9_SQL,
+    "legacy_log_conversion": extracts.LEGACY_LOG_CONVERSION_SQL,
+    "write_log_lines": extracts.WRITE_LOG_LINES_SQL,
     "window_extract_audit": filters.WINDOW_EXTRACT_AUDIT_SQL,
     "dedupe_reshipped_lines": quality.DEDUPE_RESHIPPED_LINES_SQL,
     "log_file_completeness": quality.LOG_FILE_COMPLETENESS_SQL,
