@@ -95,28 +95,55 @@ def offset_seconds_sql(offset: str) -> str:
     return f"(CASE WHEN {mm} <= 59 AND {magnitude} <= {18 * 3600} THEN {sign} * {magnitude} END)"
 
 
-def local_timestamp_sql(year: str, month: str, day: str, hour: str, minute: str, second: str) -> str:
-    """TIMESTAMP_NTZ of a real calendar date and time of day, else NULL.
+def epoch_day_sql(year: str, month: str, day: str) -> str:
+    """Days since 1970-01-01 of a proleptic Gregorian date (year >= 1), by integer arithmetic.
 
-    ``make_timestamp_ntz`` would roll second 60 into the next minute, so hour,
-    minute and second are range-checked first; impossible dates give NULL.
+    Counts whole 400-year eras, then years, then days from 1 March, so that the
+    leap day falls at the end of the counted year.
     """
-    ok = f"{hour} <= 23 AND {minute} <= 59 AND {second} <= 59"
-    return f"(CASE WHEN {ok} THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second}) END)"
+    yy = f"({year} - CASE WHEN {month} <= 2 THEN 1 ELSE 0 END)"
+    era = f"({yy} div 400)"
+    yoe = f"({yy} - {era} * 400)"
+    doy = f"((153 * (({month} + 9) % 12) + 2) div 5 + {day} - 1)"
+    doe = f"({yoe} * 365 + {yoe} div 4 - {yoe} div 100 + {doy})"
+    return f"(CAST({era} AS BIGINT) * 146097 + {doe} - 719468)"
+
+
+def valid_date_sql(year: str, month: str, day: str) -> str:
+    """Whether year (1-9999), month and day name a real calendar date."""
+    leap = f"(({year} % 4 = 0 AND {year} % 100 <> 0) OR {year} % 400 = 0)"
+    month_days = (
+        f"CASE WHEN {month} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END "
+        f"WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    )
+    return f"({year} BETWEEN 1 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {month_days})"
+
+
+def valid_time_sql(hour: str, minute: str, second: str) -> str:
+    """Whether hour, minute and second name a time of day (no leap second, no 24:00)."""
+    return f"({hour} BETWEEN 0 AND 23 AND {minute} BETWEEN 0 AND 59 AND {second} BETWEEN 0 AND 59)"
+
+
+def local_timestamp_sql(epoch_day: str, secs_of_day: str) -> str:
+    """TIMESTAMP_NTZ of a wall clock given as a day number and seconds of the day.
+
+    Date-to-timestamp casts and second arithmetic on TIMESTAMP_NTZ involve no
+    time zone.
+    """
+    return f"timestampadd(SECOND, {secs_of_day}, CAST(date_from_unix_date(CAST({epoch_day} AS INT)) AS TIMESTAMP_NTZ))"
 
 
 def seconds_of_day_sql(hour: str, minute: str, second: str) -> str:
     return f"(CAST({hour} AS BIGINT) * 3600 + {minute} * 60 + {second})"
 
 
-def instant_sql(ts_local: str, secs_of_day: str, offset_secs: str) -> str:
+def instant_sql(epoch_day: str, secs_of_day: str, offset_secs: str) -> str:
     """The UTC instant (TIMESTAMP) of a wall clock read at a fixed offset.
 
-    Pure arithmetic (days since the epoch of the wall-clock date, seconds of the
-    day, minus the offset), so the session time zone plays no part.
+    Pure arithmetic (days since the epoch, seconds of the day, minus the offset),
+    so the session time zone plays no part.
     """
-    days = f"CAST(unix_date(CAST({ts_local} AS DATE)) AS BIGINT)"
-    return f"timestamp_seconds({days} * 86400 + {secs_of_day} - {offset_secs})"
+    return f"timestamp_seconds({epoch_day} * 86400 + {secs_of_day} - {offset_secs})"
 
 
 def _size_sql(text: str, otherwise: str) -> str:
@@ -174,10 +201,12 @@ def instant_of_time_parts(parts_col: str) -> Column:
     def num(i: int) -> str:
         return f"try_cast(`{parts_col}`[{i}] AS INT)"
 
-    local = local_timestamp_sql(num(2), month_number_sql(f"`{parts_col}`[1]"), num(0), num(3), num(4), num(5))
+    year, month, day = num(2), month_number_sql(f"`{parts_col}`[1]"), num(0)
+    hour, minute, second = num(3), num(4), num(5)
     off = offset_seconds_sql(f"`{parts_col}`[6]")
-    secs = seconds_of_day_sql(num(3), num(4), num(5))
-    return F.expr(f"CASE WHEN {local} IS NOT NULL AND {off} IS NOT NULL THEN {instant_sql(local, secs, off)} END")
+    ok = f"{valid_date_sql(year, month, day)} AND {valid_time_sql(hour, minute, second)} AND {off} IS NOT NULL"
+    instant = instant_sql(epoch_day_sql(year, month, day), seconds_of_day_sql(hour, minute, second), off)
+    return F.expr(f"CASE WHEN {ok} THEN {instant} END")
 
 
 def format_clf_time(ts_local: Column) -> Column:

@@ -53,16 +53,25 @@ def _num(name: str) -> str:
     return f"try_cast({_part(name)} AS INT)"
 
 
-def _timing_sql() -> list[str]:
-    """SQL of the wall clock, offset and seconds of day, which decide validity."""
-    ts_local = clf.local_timestamp_sql(
-        _num("year"), clf.month_number_sql(_part("month_name")), _num("day"), _num("hour"), _num("minute"),
-        _num("second"),
-    )
+def _number_sql() -> list[str]:
+    """SQL of the numeric date, time and offset fields, each read once."""
     return [
-        f"{ts_local} AS ts_local",
+        f"{_num('year')} AS _y",
+        f"{clf.month_number_sql(_part('month_name'))} AS _mo",
+        f"{_num('day')} AS _d",
+        f"{_num('hour')} AS _h",
+        f"{_num('minute')} AS _mi",
+        f"{_num('second')} AS _s",
         f"{clf.offset_seconds_sql(_part('utc_offset'))} AS _offset_secs",
-        f"{clf.seconds_of_day_sql(_num('hour'), _num('minute'), _num('second'))} AS _secs_of_day",
+    ]
+
+
+def _timing_sql() -> list[str]:
+    """SQL of the day number of a real date (NULL otherwise) and of the seconds of the day."""
+    ok = f"coalesce({clf.valid_date_sql('_y', '_mo', '_d')} AND {clf.valid_time_sql('_h', '_mi', '_s')}, false)"
+    return [
+        f"CASE WHEN {ok} THEN {clf.epoch_day_sql('_y', '_mo', '_d')} END AS _epoch_day",
+        f"{clf.seconds_of_day_sql('_h', '_mi', '_s')} AS _secs_of_day",
     ]
 
 
@@ -77,8 +86,8 @@ def _record_struct_sql(keep_size_text: bool) -> str:
         valid(_part("host"), "host"),
         valid(_part("client_identd"), "client_identd"),
         valid(_part("user_id"), "user_id"),
-        valid(clf.instant_sql("ts_local", "_secs_of_day", "_offset_secs"), "ts"),
-        valid("ts_local", "ts_local"),
+        valid(clf.instant_sql("_epoch_day", "_secs_of_day", "_offset_secs"), "ts"),
+        valid(clf.local_timestamp_sql("_epoch_day", "_secs_of_day"), "ts_local"),
         valid(_part("utc_offset"), "utc_offset"),
         valid(_part("method"), "method"),
         valid(_part("endpoint"), "endpoint"),
@@ -102,9 +111,12 @@ def parse_access_log(lines: DataFrame, line_col: str = "line", keep_size_text: b
     keep = [F.col(c) for c in lines.columns]
     # Step 1: one regex pass per line.
     with_parts = lines.select(*keep, clf.clf_parts(F.col(line_col)).alias("_parts"))
-    # Step 2: the wall clock and offset, which decide validity.
-    timed = with_parts.select(*keep, F.col("_parts"), *[F.expr(e) for e in _timing_sql()])
-    flagged = timed.select("*", F.expr("ts_local IS NOT NULL AND _offset_secs IS NOT NULL").alias("_ok"))
+    # Step 2: the numeric fields, then the day and second they name and the
+    # offset, which decide validity. Each step reads the previous one's columns,
+    # so every field is converted once.
+    numbers = with_parts.select(*keep, F.col("_parts"), *[F.expr(e) for e in _number_sql()])
+    timed = numbers.select(*keep, F.col("_parts"), F.col("_offset_secs"), *[F.expr(e) for e in _timing_sql()])
+    flagged = timed.select("*", F.expr("_epoch_day IS NOT NULL AND _offset_secs IS NOT NULL").alias("_ok"))
     # Step 3: typed fields, NULL for invalid lines, behind a generator so that
     # later filters do not re-evaluate the parse. Input columns pass beside the
     # generator, not inside it, so a query that does not use them (most

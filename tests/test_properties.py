@@ -67,3 +67,27 @@ def test_instant_and_wall_clock_match_python(spark, items):
         assert r["is_valid"]
         assert r["ts_local"] == d
         assert r["ts"] == d - off
+
+
+def _python_valid(y, m, d):
+    try:
+        dt.date(y, m, d)
+        return True
+    except ValueError:
+        return False
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 9999), st.integers(1, 12), st.integers(1, 31), st.integers(0, 25)),
+                min_size=1, max_size=40))
+def test_calendar_validity_matches_python(spark, items):
+    months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+    lines = [f'h - - [{d:02d}/{months[m - 1]}/{y:04d}:{h:02d}:00:00 +0000] "GET / HTTP/1.1" 200 1' for y, m, d, h in items]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "line_no long, line string")
+    parsed = parse.parse_access_log(df).select("line_no", "is_valid", "ts_local")
+    rows = {r["line_no"]: r for r in parsed.collect()}
+    for i, (y, m, d, h) in enumerate(items):
+        ok = _python_valid(y, m, d) and h <= 23
+        assert rows[i]["is_valid"] is ok, (y, m, d, h)
+        if ok:
+            assert rows[i]["ts_local"] == dt.datetime(y, m, d, h)
