@@ -71,3 +71,36 @@ def test_window_join_paths_agree(spark, sf01):
     broadcast = sorted(map(tuple, filters.lines_in_windows(parsed, windows).select(*cols).collect()))
     bucketed = sorted(map(tuple, filters.lines_in_windows(parsed, windows, max_broadcast=0).select(*cols).collect()))
     assert broadcast == bucketed and broadcast
+
+
+def test_text_log_scan_matches_the_landed_table(spark, sf01, scratch):
+    lines = tables.scan_log_lines(spark, sf01).where(F.col("line").isNotNull())
+    out = os.path.join(scratch, "utf8")
+    text.write_text_lines(lines, out, "line")
+    scanned = text.scan_text_log(spark, out, "UTF-8")
+    want = sorted(r["line"] for r in lines.collect())
+    got = sorted(r["line"] for r in scanned.collect())
+    assert got == want
+
+
+def test_python_predicate_through_pandas_udf(spark, sf001):
+    import pandas as pd
+
+    @F.pandas_udf("boolean")
+    def is_search(endpoint: pd.Series) -> pd.Series:
+        return endpoint.str.startswith("/search")
+
+    parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf001))
+    kept = filters.filter_log(parsed, is_search(F.col("endpoint")))
+    want = parse.valid_records(parsed).where(F.col("endpoint").startswith("/search"))
+    assert kept.count() == want.count() > 0
+    audit = filters.filter_audit(parsed, is_search(F.col("endpoint"))).first()
+    assert audit["recognized"] == audit["filtered_out"] + audit["kept"]
+    assert audit["kept"] == want.count()
+
+
+def test_unknown_encoding_is_an_error(spark, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        text.scan_text_log(spark, scratch, "EBCDIC")
