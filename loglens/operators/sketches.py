@@ -1,8 +1,8 @@
 """Approximate aggregates: distinct hosts, size percentiles and heavy-hitter endpoints.
 
 Each keeps a small, fixed-size state per task and per group (a HyperLogLog++
-sketch, a quantile summary), merged after the shuffle, so memory does not grow
-with the data.
+sketch, a quantile summary, a frequent-items map), merged after the shuffle, so
+memory does not grow with the data.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from loglens.operators.traffic import local_date
 HOSTS_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1 / accuracy of the row count.
 PERCENTILE_ACCURACY = 10_000
+# Counters of the frequent-items sketch behind the heavy-hitter endpoints.
+HEAVY_HITTER_ITEMS = 10_000
 
 
 def approx_unique_hosts(records: DataFrame, rsd: float = HOSTS_RSD) -> DataFrame:
@@ -41,15 +43,23 @@ def content_size_percentiles(records: DataFrame, accuracy: int = PERCENTILE_ACCU
     )
 
 
-def approx_top_endpoints(records: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Endpoints with at least ``min_share`` of all valid requests, with their counts.
+def approx_top_endpoints(records: DataFrame, min_share: float = 0.01, max_items: int = HEAVY_HITTER_ITEMS) -> DataFrame:
+    """Endpoints with at least ``min_share`` of all valid requests, with estimated counts.
 
-    Counts combine on the map side, so each task ships one partial count per
-    endpoint it saw. The total is a scalar subquery over the same aggregate, and
-    Spark reuses that aggregate's shuffle for it.
+    One pass with a frequent-items sketch (``approx_top_k``): each task keeps a
+    map of at most ``max_items`` counters, and the partial sketches merge in one
+    small final step, so nothing proportional to the number of distinct
+    endpoints is shuffled. The sketch's count error is at most about
+    3.5 n / ``max_items`` (0.035% of all rows at the default), so keeping the
+    endpoints whose estimate reaches three quarters of ``min_share`` returns
+    every endpoint at or above ``min_share`` and none below half of it.
     """
-    counts = records.groupBy("endpoint").agg(F.count(F.lit(1)).alias("requests"))
-    total = counts.agg(F.sum("requests")).scalar()
-    return counts.where(F.col("requests") >= total * F.lit(min_share)).select(
-        "endpoint", F.col("requests").cast("double").alias("requests_estimate")
+    k = int(round(2 / min_share))
+    agg = records.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(endpoint, {k}, {max_items})").alias("_top"),
+    )
+    items = agg.select("_n", F.explode("_top").alias("_it"))
+    return items.where(F.col("_it.count") >= F.col("_n") * F.lit(0.75 * min_share)).select(
+        F.col("_it.item").alias("endpoint"), F.col("_it.count").cast("double").alias("requests_estimate")
     )
