@@ -109,3 +109,29 @@ def test_status_shift_flags_an_endpoint_that_starts_failing(spark):
     df = spark.createDataFrame(rows, "endpoint string, ts timestamp, ts_local timestamp_ntz, response_code int")
     out = [tuple(r) for r in anomaly.status_shift_per_endpoint(df).collect()]
     assert out == [("/a", dt.date(2026, 3, 8), 40, 20, 0.5, 0.0)]
+
+
+def test_clusters_separate_made_up_crawlers_from_people(spark):
+    # made-up traffic: people browse a few pages by day; crawlers fetch many
+    # distinct pages around the clock with more 404s
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    base = dt.datetime(2026, 3, 2)
+    for p in range(30):
+        for i in range(rng.randint(5, 15)):
+            ts = base + dt.timedelta(days=rng.randint(0, 6), hours=rng.randint(9, 20), minutes=rng.randint(0, 59))
+            rows.append((f"person{p}.example", ts, ts, f"/page/{rng.randint(0, 4)}", 200, 5000))
+    for c in range(5):
+        for i in range(400):
+            ts = base + dt.timedelta(days=rng.randint(0, 6), hours=rng.randint(0, 23), minutes=rng.randint(0, 59))
+            code = 404 if i % 4 == 0 else 200
+            rows.append((f"crawler{c}.example", ts, ts, f"/item/{c}/{i}", code, 800))
+    df = spark.createDataFrame(
+        rows, "host string, ts timestamp, ts_local timestamp_ntz, endpoint string, response_code int, content_size int"
+    )
+    out = {r["host"]: r["cluster"] for r in anomaly.host_behaviour_clusters(df, k=2).collect()}
+    crawler_clusters = {out[f"crawler{c}.example"] for c in range(5)}
+    person_clusters = {out[f"person{p}.example"] for p in range(30)}
+    assert len(crawler_clusters) == 1 and not crawler_clusters & person_clusters
