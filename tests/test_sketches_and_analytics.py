@@ -135,3 +135,24 @@ def test_clusters_separate_made_up_crawlers_from_people(spark):
     crawler_clusters = {out[f"crawler{c}.example"] for c in range(5)}
     person_clusters = {out[f"person{p}.example"] for p in range(30)}
     assert len(crawler_clusters) == 1 and not crawler_clusters & person_clusters
+
+
+def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, sf01):
+    rec = _records(spark, sf01)
+    last = rec.agg(F.max("ts")).first()[0]
+    cutoff = (last - dt.timedelta(days=7)).replace(minute=0, second=0, microsecond=0)
+    train = rec.where(F.col("ts") < F.lit(cutoff))
+    forecast = {r["hour_start"]: r["forecast_requests"] for r in anomaly.request_volume_forecast(train).collect()}
+
+    def hourly(df):
+        counts = df.groupBy(anomaly.hour_floor(F.col("ts")).alias("h")).agg(F.count("*").alias("n"))
+        return {r["h"]: r["n"] for r in counts.collect()}
+
+    held_out = hourly(rec.where(F.col("ts") >= F.lit(cutoff)))
+    history = hourly(train)
+    flat = sum(history.values()) / len(history)
+    hours = sorted(forecast)
+    assert hours[0] == cutoff and len(hours) == 168
+    mae = sum(abs(forecast[h] - held_out.get(h, 0)) for h in hours) / len(hours)
+    mae_flat = sum(abs(flat - held_out.get(h, 0)) for h in hours) / len(hours)
+    assert mae < 0.75 * mae_flat
