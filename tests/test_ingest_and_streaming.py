@@ -112,3 +112,17 @@ def test_streaming_aggregates_survive_a_restart(spark, sf001, scratch):
     records = parse.valid_records(parse.parse_access_log(lines))
     assert _rows(hosts, ["date", "hosts"]) == _rows(traffic.unique_hosts_per_date(records), ["date", "hosts"])
     assert _rows(top, ["rank", "endpoint", "requests"]) == _rows(topk.top_endpoints(records), ["rank", "endpoint", "requests"])
+
+
+def test_traffic_queries_run_on_the_written_records(spark, sf001, scratch):
+    from loglens.operators import topk, traffic
+
+    lines = tables.scan_log_lines(spark, sf001)
+    ingest.parse_and_quarantine(lines, scratch).collect()
+    stored = ingest.read_parsed_records(spark, scratch)
+    fresh = parse.valid_records(parse.parse_access_log(lines))
+    for f, cols in ((traffic.daily_series_by_date, ["date", "requests", "not_found", "avg_requests"]),
+                    (topk.top_endpoints, ["rank", "endpoint", "requests"])):
+        assert _rows(f(stored), cols) == _rows(f(fresh), cols)
+    plan = traffic.unique_hosts(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<host:string>" in plan
