@@ -392,7 +392,7 @@ def records_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str |
 def incremental_log_ingest(spark: SparkSession, data_dir: str, batch_files: int = 50,
                            out_dir: str | None = None) -> DataFrame:
     """Restartable ingest of rotated files in rotation order, in batches of files."""
-    out = output.job_folder(spark, "incremental_log_ingest", data_dir, out_dir)
+    out = output.job_folder(spark, "incremental_log_ingest", tables.fingerprint(spark, data_dir, ["log_files", "access_lines"]), out_dir)
     return ingest.incremental_log_ingest(
         tables.read_log_files(spark, data_dir), tables.scan_log_lines(spark, data_dir), out, batch_files
     )
@@ -400,7 +400,7 @@ def incremental_log_ingest(spark: SparkSession, data_dir: str, batch_files: int
 
 def records_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The archive with every re-landed file replaced by its fresh records."""
-    out = output.job_folder(spark, "records_upsert", data_dir, out_dir)
+    out = output.job_folder(spark, "records_upsert", tables.fingerprint(spark, data_dir, ["access_records", "access_lines"]), out_dir)
     return ingest.records_upsert(tables.read_access_records(spark, data_dir), tables.scan_log_lines(spark, data_dir), out)
 
 
@@ -474,29 +474,29 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_parse_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuous parse of landed lines into records and quarantine sinks."""
-    out = output.job_folder(spark, "streaming_parse_ingest", data_dir, out_dir)
+    out = output.job_folder(spark, "streaming_parse_ingest", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
     return live.streaming_parse_ingest(_landed(spark, data_dir), out)
 
 
 def streaming_requests_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live hourly request counts by request time, late lines dropped."""
-    out = output.job_folder(spark, "streaming_requests_per_hour", data_dir, out_dir)
+    out = output.job_folder(spark, "streaming_requests_per_hour", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
     return live.streaming_requests_per_hour(_landed(spark, data_dir), out)
 
 
 def streaming_not_found_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live alerts for five-minute windows with frequent 404s."""
-    out = output.job_folder(spark, "streaming_not_found_alerts", data_dir, out_dir)
+    out = output.job_folder(spark, "streaming_not_found_alerts", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
     return live.streaming_not_found_alerts(_landed(spark, data_dir), out)
 
 
 def streaming_unique_hosts_per_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live exact distinct hosts per local date."""
-    out = output.job_folder(spark, "streaming_unique_hosts_per_date", data_dir, out_dir)
+    out = output.job_folder(spark, "streaming_unique_hosts_per_date", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
     return live.streaming_unique_hosts_per_date(_landed(spark, data_dir), out)
 
 
 def streaming_top_endpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live ranking of the 10 most requested endpoints."""
-    out = output.job_folder(spark, "streaming_top_endpoints", data_dir, out_dir)
+    out = output.job_folder(spark, "streaming_top_endpoints", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
     return live.streaming_top_endpoints(_landed(spark, data_dir), out)

@@ -40,6 +40,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Text that changes whenever one of the named tables is rewritten (size and time).
+
+    Jobs with state (streaming checkpoints, ingest progress, table versions) key
+    their output folder by it, so state kept for one version of the input is
+    never applied to another.
+    """
+    parts = [data_dir]
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            status = fs.getFileStatus(path)
+            parts.append(f"{name}:{fs.getContentSummary(path).getLength()}:{status.getModificationTime()}")
+        else:
+            parts.append(f"{name}:absent")
+    return "|".join(parts)
+
+
 def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed UTF-8 lines, unchanged: log_file, line_no, received_at, line."""
     return read_table(spark, data_dir, "access_lines")
