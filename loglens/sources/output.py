@@ -2,30 +2,37 @@
 
 A caller may always pass an explicit folder. Otherwise a job writes below the
 shared folder the cluster names in ``spark.checkpoint.dir`` (read from the
-session), falling back to the session's warehouse folder. Each job uses its own
-fixed sub-folder there, so a rerun replaces its earlier output.
+session). Each job uses its own fixed sub-folder there, so a rerun replaces its
+earlier output; intermediate tables of one run get a folder of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT_NAME = "loglens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output and lineage cuts."""
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint
-    raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output folder")
+    """The shared folder for job output and lineage cuts.
+
+    Reads ``spark.checkpoint.dir``. Where it is unset, a session that runs on one
+    machine gets a temporary folder of its own, which the setting then names; a
+    cluster must name a folder that all its machines see.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output folder")
+    spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loglens-"))
+    return spark.conf.get("spark.checkpoint.dir")
 
 
 def job_folder(spark: SparkSession, job: str, input_key: str = "", out_dir: str | None = None) -> str:
@@ -40,3 +47,16 @@ def job_folder(spark: SparkSession, job: str, input_key: str = "", out_dir: str
     if input_key:
         folder = os.path.join(folder, hashlib.sha1(input_key.encode("utf-8")).hexdigest()[:12])
     return folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Cuts the lineage: later reads neither compute ``df`` again nor depend on the
+    executors that did. Every call writes a new folder below ``intermediate``,
+    which whoever owns the shared folder may clear between runs.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_root(spark), _ROOT_NAME, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
