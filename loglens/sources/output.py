@@ -23,16 +23,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output and lineage cuts.
 
     Reads ``spark.checkpoint.dir``. Where it is unset, a session that runs on one
-    machine gets a temporary folder of its own, which the setting then names; a
-    cluster must name a folder that all its machines see.
+    machine gets a temporary checkpoint folder of its own; a cluster must name a
+    folder that all its machines see.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output folder")
-    spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="loglens-"))
-    return spark.conf.get("spark.checkpoint.dir")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loglens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, job: str, input_key: str = "", out_dir: str | None = None) -> str:
