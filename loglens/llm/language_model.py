@@ -34,6 +34,7 @@ _NOISE = 64
 _BATCH = 1024
 _STEPS = 100  # in each pass, for each chunk of texts
 _CHUNK = 2**23
+_SUMS = 32  # partial sums of the tasks' models that reach Spark's driver
 
 
 def tokens(text: str) -> list[bytes]:
@@ -173,6 +174,16 @@ def _frequent_words(texts: DataFrame, n: int) -> np.ndarray:
     return _hashes([_END, *(bytes(r["word"]) for r in top)])
 
 
+def _added_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the summed weights and vectors of many."""
+    weight, total = 0, 0.0
+    for part in parts:
+        weight += sum(part["weight"].to_pylist())
+        for data in part["data"]:
+            total = total + np.frombuffer(data.as_buffer())
+    yield pa.RecordBatch.from_arrays([pa.array([weight], pa.int64()), pa.array([total.tobytes()], pa.binary())], names=["weight", "data"])
+
+
 def train(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, passes: int = 4, text_column: str = "text") -> LogBilinear:
     """A model of all texts in ``docs``.
 
@@ -212,9 +223,8 @@ def train(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, passes: int = 4
                 yield pa.RecordBatch.from_arrays([pa.array([weight], pa.int64()), pa.array([data], pa.binary())], names=["weight", "data"])
 
         learnt = counted.mapInArrow(learn, "weight bigint, data binary")
-        weight, total = 0, 0.0
-        for row in learnt.toLocalIterator():
-            weight, total = weight + row["weight"], total + np.frombuffer(row["data"])
+        added = learnt.groupBy(F.pmod(F.xxhash64("data"), F.lit(_SUMS))).applyInArrow(_added_up, learnt.schema).collect()
+        weight, total = sum(r["weight"] for r in added), sum(np.frombuffer(r["data"]) for r in added)
         if not weight:
             break
         cuts = np.cumsum([p.size for p in model.parameters])[:-1]
