@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from loglens.llm.common import id_and_text, words
 
-#: Labelled documents to learn from, of either label at most; longer texts are left to the scoring.
-SAMPLE = 3000
+#: Labelled documents to learn from at most; longer texts are left to the scoring.
+SAMPLE = 4000
 SAMPLE_CHARACTERS = 50_000
 
 _BEGINNINGS = range(4, 9)
 _SPAN = 32  # words of a training chain
+_CHAINS = 8000  # training chains at most, taken evenly from the sample
 _FAR = 64  # after so many neutral words the chain has forgotten what came before
 
 
@@ -37,12 +38,21 @@ def features(word: bytes) -> list[str]:
     return [f"={text}", *(text[:n] for n in _BEGINNINGS if n <= len(text))]
 
 
-def telling_features(toxic: list[list[bytes]], clean: list[list[bytes]], least: float = 0.01) -> list[str]:
-    """Features in at least ``least`` of the toxic documents and 20 times as frequent there as in clean ones."""
-    counts = [Counter(chain.from_iterable({f for w in set(d) for f in features(w)} for d in docs)) for docs in (toxic, clean)]
-    few = max(2.0, least * len(toxic))
-    rate = len(clean) / max(1, len(toxic))
-    return sorted(f for f, n in counts[0].items() if n >= few and n * rate >= 20 * (counts[1][f] + 0.5))
+def telling_features(toxic: list[set[bytes]], clean: list[set[bytes]], surprise: float = 9.0) -> list[str]:
+    """Features that are too frequent in the toxic documents to be there by chance.
+
+    Compares the number of toxic documents that hold a feature with the number to
+    expect at its rate in clean ones, as the log-likelihood ratio of two Poisson
+    rates. Rates below 20 times the clean one never count.
+    """
+    counts = Counter(chain.from_iterable({f for w in d for f in features(w)} for d in toxic))
+    counts = {f: n for f, n in counts.items() if n > 1}
+    told = {w: [f for f in features(w) if f in counts] for w in set().union(*clean)}
+    others = Counter(f for d in clean for f in set(chain.from_iterable(told[w] for w in d)))
+    rate = len(toxic) / (len(clean) + 1)
+    expected = {f: (others[f] + 1) * rate for f in counts}
+    likelihood = {f: n * math.log(n / expected[f]) - n + expected[f] for f, n in counts.items()}
+    return sorted(f for f, n in counts.items() if likelihood[f] > surprise and n >= 20 * others[f] * rate and n > expected[f])
 
 
 @dataclass
@@ -142,56 +152,66 @@ def _train_chain(chains: np.ndarray, labels: np.ndarray, n_features: int, rounds
     return values[: n_features + 1], float(values[n_features + 1]), values[n_features + 2 :].reshape(2, 2)
 
 
-def _train_judge(model: ToxicWords, texts: list[list[bytes]], toxic: np.ndarray) -> tuple[float, float, float]:
+def _train_judge(found: list[list[tuple[int, float]]], toxic: np.ndarray) -> tuple[float, float, float]:
     """A logistic regression of the documents' labels on what the chain finds in them."""
-    found = [[p for _, p in model.toxic_words(t)] for t in texts]
-    x = np.array([[1.0, math.log1p(sum(p)), max(p, default=0.0)] for p in found])
-    share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
+    chances = [[p for _, p in f] for f in found]
+    x = np.array([[1.0, math.log1p(sum(p)), max(p, default=0.0)] for p in chances])
     w = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-x @ w))
-        slope = x.T @ (share * (p - toxic)) + 1e-3 * w
-        w -= np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(3), slope)
+        slope = x.T @ (p - toxic) + 0.1 * w
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(3), slope)
     return tuple(w.tolist())
 
 
 def train(labelled: Iterable[tuple[str, int]]) -> ToxicWords:
     """A model from (text, 1 for toxic or 0) pairs. Without any toxic text it finds nothing."""
-    pairs = [(words(text), toxic) for text, toxic in labelled]
-    toxic, clean = [t for t, y in pairs if y], [t for t, y in pairs if not y]
-    numbers = {f: i for i, f in enumerate(telling_features(toxic, clean), 1)}
-    if not numbers:
+    numbers: dict[bytes, int] = {}
+    texts, toxic = [], []
+    for text, label in labelled:
+        texts.append(np.array([numbers.setdefault(w, len(numbers)) for w in words(text)], np.int32))
+        toxic.append(label)
+    known = list(numbers)
+    sets = [{known[i] for i in np.unique(t).tolist()} for t in texts]
+    telling = telling_features([s for s, y in zip(sets, toxic) if y], [s for s, y in zip(sets, toxic) if not y])
+    if not telling:
         return ToxicWords()
-    slots = len(_BEGINNINGS) + 1
-    rows: list[tuple[list[list[int]], list[int]]] = []
-    for text, y in pairs:
-        found = [[numbers.get(f, 0) for f in features(w)] for w in text]
-        for at in range(0, len(text), _SPAN):
-            part = found[at : at + _SPAN]
-            if any(map(any, part)) or not at:
-                part += [[]] * (_SPAN - len(part))
-                rows.append(([f + [0] * (slots - len(f)) for f in part], [int(y and any(f)) for f in part]))
-    rows = rows[:: max(1, len(rows) // 20_000)]
-    weights, bias, moves = _train_chain(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), len(numbers))
-    model = ToxicWords({f: float(weights[i]) for f, i in numbers.items()}, bias, moves)
-    model.judge = _train_judge(model, [t for t, _ in pairs], np.array([y for _, y in pairs]))
+    places = {f: i for i, f in enumerate(telling, 1)}
+    table = np.zeros((len(known) + 1, len(_BEGINNINGS) + 1), np.int32)  # the last row fills up short chains
+    for i, word in enumerate(known):
+        for slot, feature in enumerate(features(word)):
+            table[i, slot] = places.get(feature, 0)
+    chains, labels = [], []
+    for text, label in zip(texts, toxic):
+        parts = np.pad(text, (0, -len(text) % _SPAN), constant_values=len(known)).reshape(-1, _SPAN)
+        found = table[parts]
+        told = found.any(axis=2)
+        used = told.any(axis=1)
+        used[:1] = True
+        chains.append(found[used])
+        labels.append((told & bool(label))[used])
+    chains, labels = np.concatenate(chains), np.concatenate(labels).astype(np.int64)
+    every = -(-len(chains) // _CHAINS)
+    weights, bias, moves = _train_chain(chains[::every], labels[::every], len(telling))
+    model = ToxicWords({f: float(weights[i]) for f, i in places.items()}, bias, moves)
+    model.judge = _train_judge([model.toxic_words([known[i] for i in t.tolist()]) for t in texts], np.array(toxic))
     return model
 
 
 def train_on(docs: DataFrame, labels: DataFrame, usable: Callable[[Column], Column] | None = None, sample: int = SAMPLE) -> ToxicWords:
     """A model from the documents that ``labels`` (doc_id, toxic) covers.
 
-    Learns from at most ``sample`` documents of either label, picked by a hash of
-    their ids among those whose id is ``usable`` and whose text has at most
-    50,000 characters.
+    Learns from at most ``sample`` documents, picked by a hash of their ids among
+    those whose id is ``usable`` and whose text has at most 50,000 characters. An
+    id that is labelled both ways counts as toxic.
     """
     known = labels.where(labels["toxic"].isin(0, 1) & labels["doc_id"].isNotNull())
     known = known.where(usable(F.col("doc_id"))) if usable else known
-    order = F.xxhash64("doc_id", F.lit("sample")), F.col("doc_id")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = known.where("toxic = 1").orderBy(*order).limit(sample).union(known.where("toxic = 0").orderBy(*order).limit(sample))
+    picked = known.orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(sample)
     texts = id_and_text(docs).where(F.length("text") <= SAMPLE_CHARACTERS).join(F.broadcast(picked), "doc_id")
-    return train((r["text"], r["toxic"]) for r in texts.select("doc_id", "text", "toxic").orderBy("doc_id", "text").limit(4 * sample).collect())
+    rows = texts.orderBy("doc_id", "text").limit(sample).select("text", "toxic").toLocalIterator()
+    return train((r["text"], r["toxic"]) for r in rows)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords, text_column: str = "text") -> DataFrame:
