@@ -29,10 +29,12 @@ _NWS = r"[^ \t\n\x0B\f\r]"
 #  4 day, 5 month name, 6 year, 7 hour, 8 minute, 9 second, 10 offset (+hhmm),
 #  11 method, 12 endpoint, 13 protocol (optional, after white space),
 #  14 status, 15 size.
+# The white space before the protocol never gives characters back, so a long run
+# of spaces in an invalid line is read once.
 CLF_GRAMMAR = (
     rf"({_NWS}+) ({_NWS}+) ({_NWS}+) "
     r"\[([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-][0-9]{4})\] "
-    rf'"({_NWS}+) ({_NWS}+)(?:{_WS}+({_NWS}*))? *" '
+    rf'"({_NWS}+) ({_NWS}+)(?:{_WS}++({_NWS}*))? *" '
     rf"([0-9]{{3}}) ({_NWS}+)"
 )
 
@@ -147,7 +149,7 @@ def instant_sql(epoch_day: str, secs_of_day: str, offset_secs: str) -> str:
 
 
 def _size_sql(text: str, otherwise: str) -> str:
-    as_long = f"(CASE WHEN {text} RLIKE '^[+-]?[0-9]{{1,10}}$' THEN try_cast({text} AS BIGINT) END)"
+    as_long = f"(CASE WHEN {text} RLIKE '^[+-]?0*[0-9]{{1,10}}$' THEN try_cast({text} AS BIGINT) END)"
     return f"coalesce(CASE WHEN {as_long} BETWEEN -2147483648 AND 2147483647 THEN CAST({as_long} AS INT) END, {otherwise})"
 
 

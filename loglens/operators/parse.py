@@ -236,9 +236,15 @@ def _utc_wall_clock(epoch_seconds: Column) -> Column:
     )
 
 
-# Reference SQL (DuckDB) of the parse over a view of landed lines. It reads the
-# same grammar with RE2 and builds times from their parts, so it shares no code
-# with the Spark parser above. Timestamps come out as naive UTC values.
+# Reference SQL (DuckDB) of the parse over a view of landed lines. It has its own
+# pattern and builds times from their parts, so it shares no code with the Spark
+# parser above. Timestamps come out as naive UTC values.
+_SQL_GRAMMAR = (
+    r"([^\s\x0B]+) ([^\s\x0B]+) ([^\s\x0B]+) "
+    r"\[(\d\d)/([[:alpha:]]{3})/(\d{4}):(\d\d):(\d\d):(\d\d) ([-+]\d{4})\] "
+    r'"([^\s\x0B]+) ([^\s\x0B]+)(?:[\s\x0B]+([^\s\x0B]*))? *" (\d{3}) ([^\s\x0B]+)'
+)
+
 _PARSE_SQL_TEMPLATE = """
 WITH m AS (
   SELECT *,
@@ -277,7 +283,7 @@ SELECT log_file, line_no, timezone('UTC', received_at) AS received_at, line, ok
   CASE WHEN ok THEN g.protocol END AS protocol,
   CASE WHEN ok THEN TRY_CAST(g.status AS INT) END AS response_code,
   CASE WHEN ok THEN
-    CASE WHEN regexp_full_match(g.size, '[+-]?[0-9]{1,10}')
+    CASE WHEN regexp_full_match(g.size, '[+-]?0*[0-9]{1,10}')
           AND TRY_CAST(g.size AS BIGINT) BETWEEN -2147483648 AND 2147483647
       THEN CAST(TRY_CAST(g.size AS BIGINT) AS INT) ELSE 0 END
   END AS content_size,
@@ -288,7 +294,7 @@ FROM v
 
 def parse_sql(source: str) -> str:
     """DuckDB SQL parsing the landed lines of ``source`` (a view or a parenthesised query)."""
-    return _PARSE_SQL_TEMPLATE.replace("@P@", clf.CLF_GRAMMAR).replace("@SOURCE@", source)
+    return _PARSE_SQL_TEMPLATE.replace("@P@", _SQL_GRAMMAR).replace("@SOURCE@", source)
 
 
 _TYPED = "host, client_identd, user_id, ts, ts_local, utc_offset, method, endpoint, protocol, response_code, content_size"

@@ -7,7 +7,6 @@ themselves take and return DataFrames and can be chained with ``df.transform``.
 
 from __future__ import annotations
 
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +59,10 @@ def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed records of valid lines, repeats kept, persisted (memory, then disk) so that
-    later queries on the returned DataFrame reuse them without parsing again."""
-    out = records(spark, data_dir).select("log_file", "line_no", "line", *parse.RECORD_COLUMNS)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    """The parsed records of valid lines, repeats kept. They are persisted (memory, then disk),
+    so the traffic queries over the same folder read them without parsing again."""
+    parsed = records(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return parsed.select("log_file", "line_no", "line", *parse.RECORD_COLUMNS)
 
 
 def failed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +391,7 @@ def records_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str |
 def incremental_log_ingest(spark: SparkSession, data_dir: str, batch_files: int = 50,
                            out_dir: str | None = None) -> DataFrame:
     """Restartable ingest of rotated files in rotation order, in batches of files."""
-    out = output.job_folder(spark, "incremental_log_ingest", tables.fingerprint(spark, data_dir, ["log_files", "access_lines"]), out_dir)
+    out = output.job_folder(spark, "incremental_log_ingest", data_dir, out_dir)
     return ingest.incremental_log_ingest(
         tables.read_log_files(spark, data_dir), tables.scan_log_lines(spark, data_dir), out, batch_files
     )
@@ -469,34 +468,35 @@ def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.landed_line_stream(spark, data_dir, file_glob=os.path.basename(tables.table_path(data_dir, "access_lines")))
+    # A pattern, because a stream's plain path has to be a folder and the table may be one file.
+    return live.landed_line_stream(spark, tables.table_path(data_dir, "access_lines")[:-1] + "[t]")
 
 
 def streaming_parse_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuous parse of landed lines into records and quarantine sinks."""
-    out = output.job_folder(spark, "streaming_parse_ingest", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
+    out = output.job_folder(spark, "streaming_parse_ingest", data_dir, out_dir)
     return live.streaming_parse_ingest(_landed(spark, data_dir), out)
 
 
 def streaming_requests_per_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live hourly request counts by request time, late lines dropped."""
-    out = output.job_folder(spark, "streaming_requests_per_hour", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
+    out = output.job_folder(spark, "streaming_requests_per_hour", data_dir, out_dir)
     return live.streaming_requests_per_hour(_landed(spark, data_dir), out)
 
 
 def streaming_not_found_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live alerts for five-minute windows with frequent 404s."""
-    out = output.job_folder(spark, "streaming_not_found_alerts", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
+    out = output.job_folder(spark, "streaming_not_found_alerts", data_dir, out_dir)
     return live.streaming_not_found_alerts(_landed(spark, data_dir), out)
 
 
 def streaming_unique_hosts_per_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live exact distinct hosts per local date."""
-    out = output.job_folder(spark, "streaming_unique_hosts_per_date", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
+    out = output.job_folder(spark, "streaming_unique_hosts_per_date", data_dir, out_dir)
     return live.streaming_unique_hosts_per_date(_landed(spark, data_dir), out)
 
 
 def streaming_top_endpoints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live ranking of the 10 most requested endpoints."""
-    out = output.job_folder(spark, "streaming_top_endpoints", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
+    out = output.job_folder(spark, "streaming_top_endpoints", data_dir, out_dir)
     return live.streaming_top_endpoints(_landed(spark, data_dir), out)

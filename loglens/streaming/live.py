@@ -28,12 +28,13 @@ SIX_HOURS_US = 6 * 3600 * 1_000_000
 
 
 def landed_line_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed lines (log_file, line_no, received_at, line) from Parquet files."""
+                       max_files_per_trigger: int = 500) -> DataFrame:
+    """A stream of landed lines (log_file, line_no, received_at, line) from Parquet files.
+
+    A backlog is read in micro-batches of at most ``max_files_per_trigger`` files.
+    """
     reader = spark.readStream.schema(ACCESS_LINES_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
 
 
 def on_time(records: DataFrame, max_delay_us: int = SIX_HOURS_US) -> DataFrame:

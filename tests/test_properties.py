@@ -12,7 +12,7 @@ from loglens.operators import parse
 
 
 def python_size(text: str) -> int:
-    if re.fullmatch(r"[+-]?[0-9]{1,10}", text) and -(2**31) <= int(text) <= 2**31 - 1:
+    if re.fullmatch(r"[+-]?0*[0-9]{1,10}", text) and -(2**31) <= int(text) <= 2**31 - 1:
         return int(text)
     return 0
 
