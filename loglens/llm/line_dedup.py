@@ -140,8 +140,10 @@ def drop_repeated_lines(
         "repeated-lines",
     )
     first = suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # As a table of its own, so that Spark can split the join's partition of a very common line.
+    first = written(first.select("key", "first"), "first-lines")
     dropped = (
-        suspects.join(first.select("key", "first"), "key")
+        suspects.join(first, "key")
         .where("id > first")
         .groupBy("id", "version")
         .agg(F.flatten(F.collect_set("lines")).alias("dropped"))
