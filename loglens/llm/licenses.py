@@ -130,14 +130,15 @@ def find_licenses(
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 found = words(text.as_py())
-                named, notices, score = [], [], 0.0
+                named, notices, score, ends = [], [], 0.0, dict.fromkeys(automata, 0)
                 for at in [i for i, word in enumerate(found) if word in first]:
                     named += [{"label": label, "word": at} for label in _phrase_places(found, by_words, at)]
                     for label, automaton in automata.items():
-                        if found[at] in automaton.starts:
+                        if at >= ends[label] and found[at] in automaton.starts:
                             end, part = automaton.match(found, at)
                             score = max(score, part)
                             if end:
+                                ends[label] = end
                                 notices.append({"label": label, "word": at, "n_words": end - at})
                 rows.append((doc_id, len(found), named, notices, score))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=_NAMES)
