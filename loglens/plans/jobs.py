@@ -7,13 +7,14 @@ themselves take and return DataFrames and can be chained with ``df.transform``.
 
 from __future__ import annotations
 
+import secrets
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import anomaly, filters, parse, quality, sessions, sketches, topk, traffic
-from loglens.plans import extracts, ingest, report
+from loglens.operators import anomaly, combined, filters, host_kinds as kinds, parse, quality, sessions, sketches, topk, traffic
+from loglens.plans import exports, extracts, ingest, report
 from loglens.sources import output, tables, text
 from loglens.streaming import live
 
@@ -28,7 +29,7 @@ EXTRACT_CODES = (404, 500)
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line with ``is_valid`` and its typed fields."""
-    return parse.parse_access_log(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)))
+    return parse.parse_access_log(tables.scan_log_lines(spark, data_dir))
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 def not_found_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records with status 404; other lines are dropped before the parse."""
     lines = parse.lines_possibly_with_status(tables.scan_log_lines(spark, data_dir), traffic.NOT_FOUND)
-    parsed = parse.parse_access_log(tables.spread_for_parsing(lines))
+    parsed = parse.parse_access_log(lines)
     return parse.valid_records(parsed).where(F.col("response_code") == traffic.NOT_FOUND)
 
 
@@ -227,7 +228,7 @@ def server_traffic_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, bytes, 404s and distinct hosts per server and local date."""
     recs = parse.valid_records(
         parse.parse_access_log(
-            tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)).select("log_file", "line")
+            tables.scan_log_lines(spark, data_dir).select("log_file", "line")
         )
     )
     return traffic.server_traffic_per_date(recs, tables.read_log_files(spark, data_dir))
@@ -282,7 +283,7 @@ def top_endpoints_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_log(spark: SparkSession, data_dir: str, host: str = PROXY_HOST) -> DataFrame:
     """Original text of the valid lines of one host (exact match)."""
     lines = parse.lines_possibly_from_host(tables.scan_log_lines(spark, data_dir), host)
-    parsed = parse.parse_access_log(tables.spread_for_parsing(lines))
+    parsed = parse.parse_access_log(lines)
     return filters.filter_log(parsed, F.col("host") == F.lit(host))
 
 
@@ -379,13 +380,13 @@ def late_lines(spark: SparkSession, data_dir: str, limit_seconds: int = 3600) ->
 def parse_and_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingest into a typed records table and a quarantine; per-file counts."""
     out = output.job_folder(spark, "parse_and_quarantine", data_dir, out_dir)
-    return ingest.parse_and_quarantine(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)), out)
+    return ingest.parse_and_quarantine(tables.scan_log_lines(spark, data_dir), out)
 
 
 def records_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid records written partitioned by local date; rows per date."""
     out = output.job_folder(spark, "records_partitioned_write", data_dir, out_dir)
-    return ingest.records_partitioned_write(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)), out)
+    return ingest.records_partitioned_write(tables.scan_log_lines(spark, data_dir), out)
 
 
 def incremental_log_ingest(spark: SparkSession, data_dir: str, batch_files: int = 50,
@@ -408,6 +409,29 @@ def records_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.records_traffic_summary(tables.read_access_records(spark, data_dir))
 
 
+def combined_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed records of Common and Combined Log Format lines; all other rows go to a quarantine."""
+    out = output.job_folder(spark, "combined_log_ingest", data_dir, out_dir)
+    return exports.combined_log_ingest(tables.scan_log_lines(spark, data_dir), out)
+
+
+def chronological_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The logs of all servers merged in order of time, without re-shipped copies."""
+    out = output.job_folder(spark, "chronological_log", data_dir, out_dir)
+    return exports.chronological_log(tables.scan_log_lines(spark, data_dir), out)
+
+
+def pseudonymised_log_export(spark: SparkSession, data_dir: str, secret: bytes | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """The valid records with client identities replaced, for analysts outside.
+
+    Pass the same ``secret`` to keep pseudonyms over several exports; without one,
+    each run draws its own and forgets it.
+    """
+    out = output.job_folder(spark, "pseudonymised_log_export", data_dir, out_dir)
+    return exports.pseudonymised_log_export(records(spark, data_dir), secret or secrets.token_bytes(32), out)
+
+
 # ---------------------------------------------------------------- report
 
 
@@ -418,7 +442,7 @@ def response_code_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole traffic report as one long table, from one parse."""
-    return report.traffic_report(tables.spread_for_parsing(tables.scan_log_lines(spark, data_dir)))
+    return report.traffic_report(tables.scan_log_lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------- sketches and analytics
@@ -459,6 +483,31 @@ def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.host_behaviour_clusters(records(spark, data_dir))
 
 
+def _edge_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = parse.parse_access_log(tables.read_edge_lines(spark, data_dir))
+    return output.written(kinds.host_activity(parse.valid_records(parsed)), "host-activity")
+
+
+def host_kinds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each edge client as crawler, proxy or person; writes the held-out accuracy per kind."""
+    out = output.job_folder(spark, "host_kinds_accuracy", data_dir, out_dir)
+    found = kinds.host_kinds(_edge_activity(spark, data_dir), tables.read_host_labels(spark, data_dir))
+    kinds.held_out_accuracy(found).write.mode("overwrite").json(out)
+    return found
+
+
+def crawler_share_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local date, the share of edge requests that come from crawlers and proxies."""
+    activity = _edge_activity(spark, data_dir)
+    return kinds.crawler_share_per_date(activity, kinds.host_kinds(activity, tables.read_host_labels(spark, data_dir)))
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that link to missing endpoints, from the referrers of Combined Log Format lines."""
+    lines = parse.lines_possibly_with_status(tables.scan_log_lines(spark, data_dir), traffic.NOT_FOUND)
+    return combined.broken_links(combined.parse_combined_log(lines.where(F.col("line").endswith('"'))))
+
+
 def request_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly request forecast for the week after the observed series."""
     return anomaly.request_volume_forecast(records(spark, data_dir))

@@ -7,8 +7,8 @@ have no entry; their tests check properties instead.
 
 from __future__ import annotations
 
-from loglens.operators import anomaly, filters, parse, quality, sessions, topk, traffic
-from loglens.plans import extracts, ingest, report
+from loglens.operators import anomaly, combined, filters, parse, quality, sessions, topk, traffic
+from loglens.plans import exports, extracts, ingest, report
 from loglens.streaming import live
 
 REFERENCE_SQL: dict[str, str] = {
@@ -75,6 +75,9 @@ REFERENCE_SQL: dict[str, str] = {
     "records_partitioned_write": ingest.RECORDS_PARTITIONED_WRITE_SQL,
     "incremental_log_ingest": ingest.INCREMENTAL_LOG_INGEST_SQL,
     "records_upsert": ingest.RECORDS_UPSERT_SQL,
+    "combined_log_ingest": combined.COMBINED_LOG_INGEST_SQL,
+    "broken_links": combined.BROKEN_LINKS_SQL,
+    "chronological_log": exports.CHRONOLOGICAL_LOG_SQL,
     "response_code_shares": report.RESPONSE_CODE_SHARES_SQL,
     "traffic_report": report.TRAFFIC_REPORT_SQL,
     "error_spike_detection": anomaly.ERROR_SPIKE_DETECTION_SQL,

@@ -20,6 +20,7 @@ LOG_FILES_SCHEMA = (
     "log_file string, server string, log_date date, encoding string, declared_lines bigint, rotated_at timestamp"
 )
 EXTRACT_WINDOWS_SCHEMA = "window_id bigint, label string, start_text string, end_text string"
+HOST_LABELS_SCHEMA = "host string, kind string"
 
 SCHEMAS = {
     "access_lines": ACCESS_LINES_SCHEMA,
@@ -27,6 +28,8 @@ SCHEMAS = {
     "access_records": ACCESS_RECORDS_SCHEMA,
     "log_files": LOG_FILES_SCHEMA,
     "extract_windows": EXTRACT_WINDOWS_SCHEMA,
+    "edge_lines": ACCESS_LINES_SCHEMA,
+    "host_labels": HOST_LABELS_SCHEMA,
 }
 
 
@@ -64,25 +67,6 @@ def scan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_lines")
 
 
-def spread_for_parsing(lines: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    Parsing is CPU-bound. A few large, unsplittable files (one Parquet row
-    group each) would otherwise be parsed by a few tasks while the other cores
-    idle, so such a scan is redistributed round-robin before parsing. A scan
-    that already has a task per core (every large input) is left as it is and
-    costs no shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    # Hashing the file position spreads rows evenly without the local sort that a
-    # deterministic round-robin repartition needs.
-    if {"log_file", "line_no"} <= set(lines.columns):
-        return lines.repartition(cores, "log_file", "line_no")
-    return lines.repartition(cores)
-
-
 def read_legacy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ISO-8859-15 lines of the older server: log_file, line_no, raw."""
     return read_table(spark, data_dir, "legacy_lines")
@@ -101,3 +85,13 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_extract_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved windows for log extracts."""
     return read_table(spark, data_dir, "extract_windows")
+
+
+def read_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines of the edge servers, in the columns of ``scan_log_lines``."""
+    return read_table(spark, data_dir, "edge_lines")
+
+
+def read_host_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that someone has looked up, with their kind."""
+    return read_table(spark, data_dir, "host_labels")
