@@ -173,17 +173,16 @@ def failed_lines_by_file(parsed: DataFrame) -> DataFrame:
 
 
 def failed_lines_preview(parsed: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` failed rows by line text (NULL first), then log_file, then line_no.
+    """The first ``n`` failed rows by line text (NULL first), then by log_file and line_no where there are any.
 
     Strings compare by UTF-8 bytes, which orders them by Unicode code point. The
     limit is the feature here: Spark plans it as a per-partition top-n followed by
     a merge, without a global sort.
     """
-    failed = parsed.where(~F.col("is_valid")).select("log_file", "line_no", "line")
-    order = [F.col("line").asc_nulls_first(), F.col("log_file").asc_nulls_first(), F.col("line_no").asc_nulls_first()]
+    failed = failed_lines(parsed)
+    order = [F.col(c).asc_nulls_first() for c in ("line", "log_file", "line_no") if c in failed.columns]
     top = failed.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).cast("int").alias("position"), "log_file", "line_no", "line")
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), *failed.columns)
 
 
 def format_access_log(records: DataFrame) -> DataFrame:

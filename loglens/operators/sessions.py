@@ -4,9 +4,9 @@ Sessionizing needs each host's requests in time order, and one proxy host may
 make a large share of all requests, so ordering a host's rows in one task would
 not scale. The work is split by hour instead:
 
-1. Within each (host, UTC hour) the rows are ordered and cut where the gap
-   exceeds the limit, giving segments (start, end, requests). A hot host's rows
-   spread over as many tasks as it has active hours.
+1. Requests of a host in the same instant are counted, so an hour holds at most
+   3,600 rows per host. Within each (host, UTC hour) these are ordered and cut
+   where the gap exceeds the limit, giving segments (start, end, requests).
 2. Segments, far fewer than rows, are ordered per host and joined into sessions
    wherever the gap between one segment's end and the next one's start is within
    the limit. This is exact: a session never has a gap over the limit inside it,
@@ -26,7 +26,7 @@ CHUNK_SECONDS = 3600
 
 def host_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """One row per visit: host, session_start, session_end, requests, duration_seconds."""
-    rows = records.select("host", F.unix_micros("ts").alias("_us"))
+    rows = records.groupBy("host", F.unix_micros("ts").alias("_us")).agg(F.count(F.lit(1)).alias("_requests"))
     rows = rows.withColumn("_chunk", F.floor(F.col("_us") / (CHUNK_SECONDS * 1_000_000)))
     gap_us = gap_seconds * 1_000_000
 
@@ -35,7 +35,7 @@ def host_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
     rows = rows.withColumn("_cut", cut.cast("int"))
     rows = rows.withColumn("_seg", F.sum("_cut").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     segments = rows.groupBy("host", "_chunk", "_seg").agg(
-        F.min("_us").alias("_start"), F.max("_us").alias("_end"), F.count(F.lit(1)).alias("_n")
+        F.min("_us").alias("_start"), F.max("_us").alias("_end"), F.sum("_requests").alias("_n")
     )
 
     per_host = Window.partitionBy("host").orderBy("_start", "_chunk", "_seg")

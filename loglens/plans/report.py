@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions import clf
 from loglens.operators import parse, traffic
 from loglens.operators.parse import FAILED_LINES_PREVIEW_SQL, PARSE_SUMMARY_SQL
 from loglens.operators.traffic import (
@@ -16,7 +19,7 @@ from loglens.operators.traffic import (
     RESPONSE_CODE_COUNTS_SQL,
 )
 
-REPORT_COLUMNS = ["section", "position", "label", "value"]
+PREVIEW_LINES = 10
 
 
 def response_code_shares(records: DataFrame) -> DataFrame:
@@ -29,12 +32,12 @@ def response_code_shares(records: DataFrame) -> DataFrame:
     return counts.select("response_code", "requests", (F.col("requests") / total).alias("share"))
 
 
-def _section(df: DataFrame, name: str, position: str, label, value) -> DataFrame:
-    return df.select(
+def _section(rows: DataFrame, name: str, position: Column, label: Column) -> DataFrame:
+    return rows.select(
         F.lit(name).alias("section"),
-        F.col(position).cast("int").alias("position"),
+        position.cast("int").alias("position"),
         label.cast("string").alias("label"),
-        value.cast("long").alias("value"),
+        F.col("_value").cast("long").alias("value"),
     )
 
 
@@ -43,46 +46,45 @@ def traffic_report(lines: DataFrame) -> DataFrame:
 
     Sections: parse_summary, failed_lines_preview, response_code_counts,
     requests_per_day, not_found_per_day, avg_requests_per_host_per_day and
-    avg_requests_per_weekday. Columns: section, position, label, value. The
-    parsed lines are narrowed to the columns the sections read and persisted,
-    so every section reuses one parse.
+    avg_requests_per_weekday. Columns: section, position, label, value. ``lines``
+    needs a ``line`` column only, so plain text logs do as well as landed tables.
+
+    Valid lines are counted per day, host and status right after the parse, and
+    failed ones per text and place. Only these counts are persisted; every section
+    adds them up.
     """
-    parsed = parse.parse_access_log(lines).select(
-        "log_file",
-        "line_no",
-        F.when(~F.col("is_valid"), F.col("line")).alias("line"),
-        "is_valid",
-        "host",
-        "ts_local",
-        "response_code",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    records = parse.valid_records(parsed)
-
-    summary = parse.parse_summary(parsed)
-    summary_rows = summary.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("position"), F.lit("valid").alias("label"), F.col("valid").alias("value")),
-                F.struct(F.lit(2).alias("position"), F.lit("failed").alias("label"), F.col("failed").alias("value")),
-            )
-        )
+    places = [c for c in ("line", "log_file", "line_no") if c in lines.columns]
+    counts = parse.parse_access_log(lines).groupBy(
+        "is_valid", F.col("ts_local").cast("date").alias("date"), "host", "response_code",
+        *[F.when(~F.col("is_valid"), F.col(c)).alias(c) for c in places],
+    ).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = counts.where("is_valid").withColumn("day", F.dayofmonth("date"))
+
+    def per_day(value: Column) -> DataFrame:
+        return valid.groupBy("day").agg(value.alias("_value"))
+
+    total = F.sum("_n")
+    failed = counts.where("NOT is_valid")
+    first = failed.orderBy(*[F.col(c).asc_nulls_first() for c in places]).limit(PREVIEW_LINES)
+    first = first.select("is_valid", *places, F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(PREVIEW_LINES)))))
+    weekdays = valid.groupBy(clf.iso_weekday(F.col("date")).alias("_weekday")).agg(
+        F.expr("sum(_n) div count(DISTINCT day)").alias("_value")
     )
     sections = [
-        _section(summary_rows, "parse_summary", "position", F.col("label"), F.col("value")),
-        _section(parse.failed_lines_preview(parsed), "failed_lines_preview", "position", F.col("line"), F.lit(None)),
-        _section(traffic.response_code_counts(records), "response_code_counts", "response_code",
-                 F.col("response_code"), F.col("requests")),
-        _section(traffic.requests_per_day(records), "requests_per_day", "day", F.col("day"), F.col("requests")),
-        _section(traffic.not_found_per_day(records), "not_found_per_day", "day", F.col("day"), F.col("not_found")),
-        _section(traffic.avg_requests_per_host_per_day(records), "avg_requests_per_host_per_day", "day",
-                 F.col("day"), F.col("avg_requests")),
-        _section(traffic.avg_requests_per_weekday(records), "avg_requests_per_weekday", "weekday_number",
-                 F.col("weekday"), F.col("avg_requests")),
+        _section(counts.agg(F.coalesce(F.sum(F.when(F.col("is_valid"), F.col("_n"))), F.lit(0)).alias("_value")),
+                 "parse_summary", F.lit(1), F.lit("valid")),
+        _section(failed.agg(F.coalesce(total, F.lit(0)).alias("_value")), "parse_summary", F.lit(2), F.lit("failed")),
+        _section(parse.failed_lines_preview(first, PREVIEW_LINES).withColumn("_value", F.lit(None)),
+                 "failed_lines_preview", F.col("position"), F.col("line")),
+        _section(valid.groupBy("response_code").agg(total.alias("_value")), "response_code_counts",
+                 F.col("response_code"), F.col("response_code")),
+        _section(per_day(total), "requests_per_day", F.col("day"), F.col("day")),
+        _section(per_day(F.sum(F.when(F.col("response_code") == traffic.NOT_FOUND, F.col("_n")))).where("_value > 0"),
+                 "not_found_per_day", F.col("day"), F.col("day")),
+        _section(per_day(F.expr("sum(_n) div count(DISTINCT host)")), "avg_requests_per_host_per_day", F.col("day"), F.col("day")),
+        _section(weekdays, "avg_requests_per_weekday", F.col("_weekday"), clf.weekday_name(F.col("_weekday"))),
     ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.unionByName(s)
-    return out
+    return reduce(DataFrame.unionByName, sections)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

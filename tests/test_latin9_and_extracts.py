@@ -64,13 +64,16 @@ def test_reversed_range_is_empty(spark, sf001):
     assert filters.filter_time_range(parsed, "08/Mar/2026:00:00:00 -0500", "01/Mar/2026:00:00:00 -0500").count() == 0
 
 
-def test_window_join_paths_agree(spark, sf01):
-    parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf01))
+def test_window_join_matches_comparing_every_window(spark, sf01):
+    parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf01)).cache()
     windows = tables.read_extract_windows(spark, sf01)
     cols = ["window_id", "log_file", "line_no"]
-    broadcast = sorted(map(tuple, filters.lines_in_windows(parsed, windows).select(*cols).collect()))
-    bucketed = sorted(map(tuple, filters.lines_in_windows(parsed, windows, max_broadcast=0).select(*cols).collect()))
-    assert broadcast == bucketed and broadcast
+    found = sorted(map(tuple, filters.lines_in_windows(parsed, windows).select(*cols).collect()))
+    want = []
+    for w in filters.parse_windows(windows).where("usable").collect():
+        inside = parsed.where(F.col("is_valid") & F.col("ts").between(F.lit(w["start_ts"]), F.lit(w["end_ts"])))
+        want += [(w["window_id"], *r) for r in inside.select("log_file", "line_no").collect()]
+    assert found == sorted(want) and found
 
 
 def test_text_log_scan_matches_the_landed_table(spark, sf01, scratch):

@@ -156,3 +156,15 @@ def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, sf01):
     mae = sum(abs(forecast[h] - held_out.get(h, 0)) for h in hours) / len(hours)
     mae_flat = sum(abs(flat - held_out.get(h, 0)) for h in hours) / len(hours)
     assert mae < 0.75 * mae_flat
+
+
+def test_forecast_ignores_a_wrong_clock(spark, sf01):
+    from loglens.operators import anomaly
+    from loglens.plans import jobs
+
+    records = jobs.records(spark, sf01).select("ts").cache()
+    mean = lambda df: anomaly.request_volume_forecast(df).agg({"forecast_requests": "avg"}).first()[0]
+    usual = mean(records)
+    for year in (1970, 9999):
+        stray = spark.sql(f"SELECT TIMESTAMP '{year}-06-01 00:00:00' AS ts")
+        assert abs(mean(records.union(stray)) - usual) < 0.1 * usual
