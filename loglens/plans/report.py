@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import clf
@@ -18,6 +18,7 @@ from loglens.operators.traffic import (
     REQUESTS_PER_DAY_SQL,
     RESPONSE_CODE_COUNTS_SQL,
 )
+from loglens.sources import text
 
 PREVIEW_LINES = 10
 
@@ -87,6 +88,11 @@ def traffic_report(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, sections)
 
 
+def text_log_report(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The traffic report of plain text log files (a file, a folder or a pattern)."""
+    return traffic_report(text.scan_text_log(spark, path, encoding))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 RESPONSE_CODE_SHARES_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import charset
 from loglens.operators import filters, parse
-from loglens.plans import extracts
+from loglens.plans import extracts, report
 from loglens.sources import tables, text
 
 
@@ -81,7 +81,7 @@ def test_text_log_scan_matches_the_landed_table(spark, sf01, scratch):
     out = os.path.join(scratch, "utf8")
     text.write_text_lines(lines, out, "line")
     scanned = text.scan_text_log(spark, out, "UTF-8")
-    want = sorted(r["line"] for r in lines.collect())
+    want = sorted(r["line"].removesuffix("\r") for r in lines.collect())  # a line may end with CRLF
     got = sorted(r["line"] for r in scanned.collect())
     assert got == want
 
@@ -107,3 +107,38 @@ def test_unknown_encoding_is_an_error(spark, scratch):
 
     with pytest.raises(ValueError):
         text.scan_text_log(spark, scratch, "EBCDIC")
+
+
+VALID = 'h - - [0{}/Mar/2026:00:00:00 +0100] "GET /{} HTTP/1.1" 200 1'
+
+
+def test_text_log_files_to_text_extracts(spark, tmp_path):
+    # Made-up logs with all three line ends, a Latin-9 byte and a last line without an end.
+    a, b = VALID.format(2, "a\u20ac").encode("iso-8859-15"), VALID.format(9, "b").encode()
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "one.log").write_bytes(a + b"\r\n" + b + b"\r" + b"junk\n" + a + b"\n\n" + a)
+    (logs / "two.log").write_bytes(b + b"\n")
+    start, end = "01/Mar/2026:00:00:00 +0100", "08/Mar/2026:00:00:00 +0100"
+    run = extracts.text_log_extract(spark, str(logs), start, end, str(tmp_path / "out"))
+    rows = sorted((r["log_file"].rsplit("/", 1)[1], r["position"], bytes(r["raw"])) for r in run.kept.collect())
+    assert rows == [("one.log", i, a) for i in (1, 2, 3)]
+    assert run.counters == {"recognized": 5, "malformed": 2, "filtered_out": 2, "kept": 3}
+    folders = {f.name.rsplit("%2F", 1)[1]: b"".join(p.read_bytes() for p in sorted(f.glob("part-*"))) for f in (tmp_path / "out/lines").glob("log_file=*")}
+    assert folders == {"one.log": (a + b"\n") * 3, "two.log": b""}
+
+
+def test_report_of_text_log_files(spark, tmp_path):
+    (tmp_path / "log").write_text("\n".join([VALID.format(2, "a")] * 3 + ["", "junk", ""] + ["junk"]))
+    rows = [tuple(r) for r in report.text_log_report(spark, str(tmp_path)).collect()]
+    assert {("parse_summary", 1, "valid", 3), ("parse_summary", 2, "failed", 4), ("requests_per_day", 2, "2", 3)} <= set(rows)
+    preview = sorted(r[1:3] for r in rows if r[0] == "failed_lines_preview")
+    assert preview == [(1, ""), (2, ""), (3, "junk"), (4, "junk")]
+
+
+def test_every_usable_window_gets_a_folder(spark, sf001, tmp_path):
+    parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf001))
+    windows = tables.read_extract_windows(spark, sf001)
+    extracts.multi_window_extract(parsed, windows, str(tmp_path / "out"))
+    usable = {f"window_id={r['window_id']}" for r in filters.parse_windows(windows).where("usable").collect()}
+    assert {f.name for f in (tmp_path / "out").glob("window_id=*")} == usable
