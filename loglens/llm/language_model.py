@@ -70,7 +70,10 @@ class LogBilinear:
     @classmethod
     def new(cls, frequent: np.ndarray) -> LogBilinear:
         draw, n = np.random.default_rng(0), len(frequent) + 1
-        vectors = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
+
+        def vectors(*shape: int) -> np.ndarray:
+            return draw.normal(0, 0.1, shape).astype(np.float32)
+
         places = np.stack([np.eye(_VECTOR, dtype=np.float32)] * 2)
         return cls(np.sort(frequent), vectors(n, _VECTOR), places, vectors(n, _VECTOR), np.zeros(n, np.float32))
 
@@ -268,9 +271,9 @@ def score_texts(
         classes = sent.value.classes(hashes)
         share, text = np.log10(counts + 1.0), np.repeat(np.arange(len(sizes)), sizes)
         by_class = sent.value.log10(sent.value.contexts(classes[place], sizes), classes[place]) if len(place) else np.zeros(0)
-        added = lambda values: np.bincount(text, values, len(sizes))
+        added = partial(np.bincount, text, minlength=len(sizes))
         other = (classes == 0)[place]
-        columns = [block["id"], sizes, added((counts > 0)[place]).astype(np.int64), added(share[place]), added(by_class + share[place] * other), added(other)]
+        columns = [block["id"], sizes, added(weights=(counts > 0)[place]).astype(np.int64), added(weights=share[place]), added(weights=by_class + share[place] * other), added(weights=other)]
         return pa.table(columns, names=["id", "n_tokens", "n_known", "shares", "classes", "others"])
 
     summaries = rows.groupBy("block").applyInArrow(count, blocks.SUMMARY)

@@ -44,19 +44,23 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _joined(labels: Column) -> Column:
+    """Distinct labels in order, comma-joined."""
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices per document, with their places and labels."""
     found = licenses.find_licenses(read_documents(spark, data_dir))
     places, named = F.col("phrases")["word"], F.col("phrases")["label"]
-    join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
         "doc_id",
         "n_words",
         F.size("phrases").cast("long").alias("n_base"),
         F.array_min(places).alias("first_word"),
         F.array_max(places).alias("last_word"),
-        join(named).alias("base_labels"),
-        join(F.concat(named, F.col("notices")["label"])).alias("labels"),
+        _joined(named).alias("base_labels"),
+        _joined(F.concat(named, F.col("notices")["label"])).alias("labels"),
         "score",
         "notices",
     )

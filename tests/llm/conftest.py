@@ -9,7 +9,10 @@ def made_up_texts(seed=7, n=120):
     """Invented texts with copies, shared passages and lines, odd white space and empty ones."""
     draw = random.Random(seed)
     words = ["".join(draw.choice("abcdeéßñ漢🙂") for _ in range(draw.randint(1, 7))) for _ in range(300)]
-    phrase = lambda n: " ".join(draw.choice(words) for _ in range(n))
+
+    def phrase(n):
+        return " ".join(draw.choice(words) for _ in range(n))
+
     shared = [phrase(30) for _ in range(5)]
     texts = ["", None, " \n\t ", "\n", "a", "x" * 120, "x" * 300, "A Line Of Text \n\n a line of text\n", "É " * 40]
     while len(texts) < n:

@@ -42,7 +42,11 @@ def test_repeated_passages(docs, texts, ids, length, common, block_bytes):
 
 
 def test_repeated_lines(docs, texts, ids):
-    keys = lambda text: [line.strip(" \t\n\x0b\x0c\r").translate({c: c + 32 for c in range(65, 91)}) for line in (text or "").split("\n")]
+    lower = {c: c + 32 for c in range(65, 91)}
+
+    def keys(text):
+        return [line.strip(" \t\n\x0b\x0c\r").translate(lower) for line in (text or "").split("\n")]
+
     holders = defaultdict(set)
     for i, text in zip(ids, texts):
         for key in keys(text):

@@ -30,7 +30,10 @@ def test_templates_want_their_mandatory_wording(text, end):
 
 def test_replaceable_wording():
     automaton = licenses.Automaton("copyright <<holder:3>> all [[rights ]]reserved")
-    reads = lambda t: automaton.match(t.encode().split(), 0)[0] > 0
+
+    def reads(text):
+        return automaton.match(text.encode().split(), 0)[0] > 0
+
     assert reads("copyright a all reserved") and reads("copyright a b c all rights reserved")
     assert not reads("copyright all reserved") and not reads("copyright a b c d all reserved")
 
@@ -122,7 +125,10 @@ def test_language_model(spark, docs, texts):
     flagged = docs.withColumn("training", F.coalesce(F.col("doc_id") % 3 != 0, F.lit(True)))
     model = language_model.train(flagged.where("training"), frequent_words=20, passes=2)
     rows = language_model.score_texts(flagged, model, block_bytes=3000).collect()
-    split = lambda t: [*(t or "").encode().lower().split(), b"\n"]
+
+    def split(text):
+        return [*(text or "").encode().lower().split(), b"\n"]
+
     read = flagged.select("doc_id", "text", "training").collect()
     counts = Counter(w for r in read if r.training for w in split(r.text))
     below = np.log10(sum(counts.values()) + len(counts) + 1)
