@@ -257,18 +257,25 @@ def server_traffic_per_date(records: DataFrame, manifest: DataFrame) -> DataFram
     """Requests, bytes, 404s and distinct hosts per server and local date.
 
     The server comes from the manifest entry of the record's file, or from the
-    file's path when the manifest does not list it. The manifest has one row per
-    file; adaptive execution broadcasts it when it is measured small.
+    file's path when the manifest does not list it. Records are added up per file,
+    date and host before they meet the manifest.
     """
+    per_file = records.groupBy("log_file", local_date().alias("date"), "host").agg(
+        _n().alias("requests"),
+        F.sum("content_size").alias("bytes"),
+        F.count_if(F.col("response_code") == NOT_FOUND).alias("not_found"),
+    )
     servers = manifest.select("log_file", F.col("server").alias("_server"))
-    tagged = records.join(servers, "log_file", "left").withColumn(
+    tagged = per_file.join(servers, "log_file", "left").withColumn(
         "server", F.coalesce(F.col("_server"), server_of_file())
     )
-    return tagged.groupBy("server", local_date().alias("date")).agg(
-        _n().alias("requests"),
-        F.coalesce(F.sum("content_size"), F.lit(0)).cast("long").alias("bytes"),
-        F.count_if(F.col("response_code") == NOT_FOUND).alias("not_found"),
-        F.count_distinct("host").alias("hosts"),
+    sums = [F.sum(c).alias(c) for c in ("requests", "bytes", "not_found")]
+    per_host = tagged.groupBy("server", "date", "host").agg(*sums)
+    return per_host.groupBy("server", "date").agg(
+        F.sum("requests").alias("requests"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"),
+        F.sum("not_found").alias("not_found"),
+        F.count("host").alias("hosts"),
     )
 
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import oracle
 from loglens.operators import parse
@@ -50,9 +51,24 @@ def test_late_rows_of_an_ingested_file_are_added(spark, growing, sf001, explicit
 
 def test_unfinished_upsert_is_written_again(spark, sf001, scratch):
     first = oracle.rows_of_spark(jobs.records_upsert(spark, sf001, scratch))
-    os.makedirs(os.path.join(scratch, "v1"))  # what a run leaves that stopped before its end
-    assert ingest._current_version(spark, scratch) == 0
-    assert oracle.diff(oracle.rows_of_spark(jobs.records_upsert(spark, sf001, scratch)), first) == ([], [])
+    stopped = os.path.join(scratch, "stopped")  # what a first run leaves that stopped before its end
+    os.makedirs(os.path.join(stopped, "merged", "log_file=a"))
+    assert oracle.diff(oracle.rows_of_spark(jobs.records_upsert(spark, sf001, stopped)), first) == ([], [])
+
+
+def test_upsert_writes_only_the_landed_files(spark, sf001, scratch):
+    archive, lines = tables.read_access_records(spark, sf001), tables.scan_log_lines(spark, sf001)
+    before = ingest.records_upsert(archive, lines, scratch).groupBy("log_file").count().collect()
+    name = min({r["log_file"] for r in lines.select("log_file").distinct().collect()} & {r["log_file"] for r in before})
+
+    def files():
+        return {os.path.join(d, f) for d, _, found in os.walk(scratch) for f in found if f.endswith(".parquet")}
+
+    old = files()
+    again = lines.where(F.col("log_file") == name).withColumn("line", F.lit("not a log line"))  # made up
+    after = ingest.records_upsert(archive, again, scratch).groupBy("log_file").count().collect()
+    assert sorted(after) == sorted(r for r in before if r["log_file"] != name)
+    assert len(files() - old) == 1
 
 
 def test_sizes_with_leading_zeros_and_long_runs_of_spaces(spark):
