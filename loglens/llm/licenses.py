@@ -1,8 +1,8 @@
 """Find license notices with templates that mark optional and replaceable wording.
 
-A template is plain text with two kinds of markup: ``[[...]]`` encloses wording
-that may be missing, and ``<<name:N>>`` stands for one to N words of any kind
-(a year, a holder, a version). Each template is compiled into an automaton over
+A template is plain text with three kinds of markup: ``[[...]]`` encloses wording
+that may be missing, ``{{...|...}}`` wants one of several wordings, and
+``<<name:N>>`` stands for one to N words of any kind (a year, a holder). Each template is compiled into an automaton over
 words; a text matches where the automaton accepts, that is, where all mandatory
 wording occurs exactly and in order.
 """
@@ -11,24 +11,71 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loglens.llm.common import id_and_text, words
 
-#: Common notices by label. Mandatory wording follows the published notices.
+
+def _published(name: str) -> str:
+    return files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+
+def _gpl_header(version: int) -> str:
+    return (
+        "This <<program:8>> is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        f"Public License as published by the Free Software Foundation; [[either ]]version {version}[[.0]] of the License"
+        "[[, or (at your option) any later version]]. [[This ]]<<program:8>> is distributed in the hope that "
+        "it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+        "PARTICULAR PURPOSE. See the GNU General Public License for more details."
+    )
+
+
+#: Notices, standard headers and whole license texts by label. Mandatory wording is
+#: that of the published ones; a label that names a version wants it in the text.
 TEMPLATES: dict[str, str] = {
-    "apache-2.0": "Licensed under the Apache License[[, Version 2.0]][[ (the License)]]",
+    "apache-2.0": "Licensed under the Apache License[[, Version]] 2.0[[ (the License)]]",
+    "apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the License); you may not use {{this file|this work|this "
+    "software|these files}} except in compliance with the License. You may obtain a copy of the License at "
+    "{{http|https}}://www.apache.org/licenses/LICENSE-2.0[[.txt]][[.html]] Unless required by applicable law or agreed to in "
+    "writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY "
+    "KIND, either express or implied. See the License for the specific language governing permissions and limitations under "
+    "the License.",
+    "apache-2.0-text": _published("apache-2.0"),
     "mit-notice": "[[Released]][[ Licensed]] under the [[terms of the ]]MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files [[(the Software)]], to deal in [[the Software]][[this software]] without restriction",
+    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the Software), to deal in the Software without restriction, including without limitation the rights "
+    "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to "
+    "whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this "
+    "permission notice [[(including the next paragraph) ]]shall be included in all copies or substantial portions of the "
+    "Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+    "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<holders:20>> BE "
+    "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF "
+    "OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     "gpl-notice": "[[This work is ]]licensed under the [[terms of the ]]GNU General Public License"
     "[[ as published by the Free Software Foundation]][[, version <<version:1>>]][[ or later]]",
-    "bsd-text": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met",
-    "cc-notice": "Licensed under [[the ]][[a ]][[Creative Commons]][[CC]] BY[[-NC]][[-SA]][[-ND]] <<version:2>>"
-    "[[ International]][[ License]]",
+    "gpl-2.0-header": _gpl_header(2),
+    "gpl-3.0-header": _gpl_header(3),
+    "gpl-2.0-text": _published("gpl-2.0"),
+    "gpl-3.0-text": _published("gpl-3.0"),
+    "bsd-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: [[1. ]]Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. [[2. ]]Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. [[[[3. ]]{{Neither the name of <<holder:20>> nor the names of {{its|their|his|any}} contributors may be used|"
+    "The name of <<holder:20>> may not be used}} to endorse or promote products derived from this software without specific "
+    "prior written permission. ]]THIS SOFTWARE IS PROVIDED BY <<holders:20>> AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL <<holders:20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR "
+    "CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR "
+    "PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+    "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE "
+    "POSSIBILITY OF SUCH DAMAGE.",
+    "cc-notice": "Licensed under [[the terms of ]][[{{the|a}} ]]{{{{CC|Creative Commons}} BY[[-NC]][[-{{SA|ND}}]]|Creative Commons Attribution"
+    "[[-{{NonCommercial|Non-Commercial}}]][[-{{ShareAlike|Share Alike|NoDerivatives|NoDerivs|No Derivative Works}}]]}} "
+    "{{1.0|2.0|2.5|3.0|4.0}}[[ {{International|Unported|Generic}}]][[ {{License|Licence}}]]",
     "copyright": "Copyright [[(c) ]]<<year and holder:8>> All rights reserved",
 }
 
@@ -40,6 +87,8 @@ PHRASES: dict[str, str] = {
 }
 
 _ANY = None
+_NEVER = b""  # no word is empty
+_MARKUP = re.compile(r"\[\[|\]\]|\{\{|\}\}|\||<<[^<>]*:\d+>>|(?:(?!\[\[|\]\]|\{\{|\}\}|<<)[^|])+")
 
 
 class Automaton:
@@ -53,11 +102,22 @@ class Automaton:
         self.steps: list[bytes | None] = []
         skip: dict[int, set[int]] = {}
         opened: list[int] = []
-        for piece in re.findall(r"\[\[|\]\]|<<[^<>]*:\d+>>|(?:(?!\[\[|\]\]|<<).)+", template, re.S):
+        choices: list[tuple[int, list[int]]] = []
+        for piece in _MARKUP.findall(template):
             if piece == "[[":
                 opened.append(len(self.steps))
             elif piece == "]]":
                 skip.setdefault(opened.pop(), set()).add(len(self.steps))
+            elif piece == "{{":
+                choices.append((len(self.steps), []))
+            elif piece == "|":
+                start, ends = choices[-1]
+                ends.append(len(self.steps))
+                self.steps.append(_NEVER)
+                skip.setdefault(start, set()).add(len(self.steps))
+            elif piece == "}}":
+                for end in choices.pop()[1]:
+                    skip.setdefault(end, set()).add(len(self.steps))
             elif piece.startswith("<<"):
                 most = int(piece[:-2].rpartition(":")[2])
                 first = len(self.steps)

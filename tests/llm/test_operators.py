@@ -19,9 +19,10 @@ def plain_words(text):
 
 
 @pytest.mark.parametrize("text, end", [
-    ("Licensed under the Apache License, Version 2.0.", 8), ("licensed under the apache license", 5),
+    ("Licensed under the Apache License, Version 2.0.", 8), ("licensed under the apache license", 0),
     ("licensed under the apache licence", 0), ("licensed under an apache license", 0),
-    ("licensed under the apache license version 2", 5), ("", 0),
+    ("licensed under the apache license version 2", 0), ("", 0),
+    ("Licensed under the Apache License, Version 1.1", 0),
 ])
 def test_templates_want_their_mandatory_wording(text, end):
     words = [w.encode() for w in plain_words(text)]
@@ -38,6 +39,39 @@ def test_replaceable_wording():
     assert not reads("copyright all reserved") and not reads("copyright a b c d all reserved")
 
 
+GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
+# This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU General Public License for more details."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
+to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE
+FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+CC = "This work is licensed under a Creative Commons Attribution 4.0 International License."
+
+
+@pytest.mark.parametrize("text, label, old, new", [
+    (GPL, "gpl-3.0-header", "version 3", "version 2"), (GPL, "gpl-3.0-header", "WITHOUT ANY", "WITH A"),
+    (GPL.replace("version 3", "version 2"), "gpl-2.0-header", "version 2", "version 3"),
+    (MIT, "mit-text", "sublicense, and/or sell", "and sublicense"), (MIT, "mit-text", "OTHER DEALINGS IN THE SOFTWARE", "SALE"),
+    (CC, "cc-notice", "Attribution", "Contribution"), (CC, "cc-notice", "4.0", "9.0"),
+    (CC.replace("Attribution", "Attribution-NonCommercial-ShareAlike"), "cc-notice", "NonCommercial", "Military"),
+])
+def test_published_notices_match_and_altered_ones_do_not(text, label, old, new):
+    automaton = licenses.Automaton(licenses.TEMPLATES[label])
+
+    def matches(text):
+        words = [w.encode() for w in plain_words(text)]
+        return any(automaton.match(words, at)[0] for at in range(len(words)))
+
+    assert matches(text) and not matches(text.replace(old, new))
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License. See MIT license", None, "", "mit  LICENSE's", "x " * 50_000 + "General Public\nLicense", "the mit"]
     got = licenses.find_licenses(frame(spark, texts)).orderBy("doc_id").collect()
