@@ -2,15 +2,17 @@
 
 The model predicts a word from the two before it: their vectors, each multiplied
 by its place's matrix, add up to a predicted vector, and the words' own vectors
-are compared with it. It knows the most frequent words of the corpus; all others
-share one class, within which a word counts by its smoothed frequency. Noise-
-contrastive estimation trains it: words of the corpus are told apart from words
-drawn by frequency, which needs no normalisation. Scores are normalised.
+are compared with it. It knows the most frequent words of the corpus, more of
+them the larger the corpus is; all others count as one word and divide its share
+by their smoothed frequency. Words of like frequency form a group. The model
+predicts first the group, then the word in it, which keeps normalised scores
+cheap. Noise-contrastive estimation trains both steps: what the corpus holds is
+told apart from what is drawn by frequency.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,16 +27,17 @@ from loglens.llm import blocks
 from loglens.llm.common import LAST_ID
 from loglens.sources.output import written
 
-FREQUENT_WORDS = 254
+LEAST_WORDS = 254  # that the model knows, if the corpus has them
 BLOCK_BYTES = 8 * 2**20
 
 _END = b"\n"  # no word holds white space
 _VECTOR = 24
-_NOISE = 64
+_NOISE = 8  # for each example, of groups and of words
 _BATCH = 1024
 _STEPS = 100  # in each pass, for each chunk of texts
 _CHUNK = 2**23
-_SUMS = 32  # partial sums of the tasks' models that reach Spark's driver
+_PART = 2**17  # tokens scored at once
+_SLICE = 2**15  # parameters of the tasks' models that are averaged together
 
 
 def tokens(text: str) -> list[bytes]:
@@ -59,91 +62,141 @@ def _encoded(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class LogBilinear:
-    """Class 0 holds all words but the frequent ones, whose ascending hashes are ``frequent``."""
+    """Word 0 stands for all unknown words and is a group of its own.
 
-    frequent: np.ndarray
+    ``known`` holds the ascending hashes of the others and ``numbers`` their words,
+    which are numbered by falling frequency.
+    """
+
+    known: np.ndarray
+    numbers: np.ndarray
     inputs: np.ndarray
     places: np.ndarray
+    groups: np.ndarray
+    group_bias: np.ndarray
     outputs: np.ndarray
     bias: np.ndarray
 
     @classmethod
-    def new(cls, frequent: np.ndarray) -> LogBilinear:
-        draw, n = np.random.default_rng(0), len(frequent) + 1
+    def new(cls, hashes: np.ndarray) -> LogBilinear:
+        """An untrained model of the words with these hashes, the most frequent first."""
+        draw, n, order = np.random.default_rng(0), len(hashes) + 1, np.argsort(hashes)
+        n_groups = 1 + math.ceil(len(hashes) / cls._group_size(n))
 
         def vectors(*shape: int) -> np.ndarray:
             return draw.normal(0, 0.1, shape).astype(np.float32)
 
         places = np.stack([np.eye(_VECTOR, dtype=np.float32)] * 2)
-        return cls(np.sort(frequent), vectors(n, _VECTOR), places, vectors(n, _VECTOR), np.zeros(n, np.float32))
+        biases = np.zeros(n_groups, np.float32), np.zeros(n, np.float32)
+        return cls(hashes[order], order + 1, vectors(n, _VECTOR), places, vectors(n_groups, _VECTOR), biases[0], vectors(n, _VECTOR), biases[1])
+
+    @staticmethod
+    def _group_size(n: int) -> int:
+        return math.isqrt(n - 1) + 1
 
     @property
     def parameters(self) -> list[np.ndarray]:
-        return [self.inputs, self.places, self.outputs, self.bias]
+        return [self.inputs, self.places, self.groups, self.group_bias, self.outputs, self.bias]
 
-    def classes(self, hashes: np.ndarray) -> np.ndarray:
-        return blocks.looked_up(hashes, self.frequent, np.arange(1, len(self.frequent) + 1))
+    def words(self, hashes: np.ndarray) -> np.ndarray:
+        return blocks.looked_up(hashes, self.known, self.numbers)
 
-    def contexts(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For each token, the number of the two classes before it; texts begin after two ends."""
-        end = int(self.classes(_hashes([_END]))[0])
-        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-        before = np.concatenate([[end], classes[:-1]])[: len(classes)]
-        before[starts] = end
-        earlier = np.concatenate([[end], before[:-1]])[: len(classes)]
-        earlier[starts] = end
-        return earlier * len(self.bias) + before
+    def group(self, words: np.ndarray) -> np.ndarray:
+        return (words + self._group_size(len(self.bias)) - 1) // self._group_size(len(self.bias))
+
+    def contexts(self, words: np.ndarray) -> np.ndarray:
+        """For each token, the number of the two words before it; texts begin after two ends."""
+        end = int(self.words(_hashes([_END]))[0])
+        near = np.concatenate([[end], words[:-1]])[: len(words)]
+        far = np.where(near == end, end, np.concatenate([[end], near[:-1]])[: len(words)])
+        return far * len(self.bias) + near
 
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         far, near = np.divmod(contexts, len(self.bias))
         return self.inputs[far] @ self.places[0] + self.inputs[near] @ self.places[1]
 
-    def log10(self, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Normalised log10 probabilities, computed once per distinct context."""
-        distinct, place = np.unique(contexts, return_inverse=True)
-        scores = self.predicted(distinct) @ self.outputs.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return scores[place, classes].astype(np.float64) / np.log(10)
-
-    def learn(self, trigrams: np.ndarray, counts: np.ndarray, rate: float, seed: int, steps: int = _STEPS) -> None:
-        """Noise-contrastive estimation on (context, class) pairs drawn by count."""
-        draw, n = np.random.default_rng(seed), len(self.bias)
-        context, word = np.divmod(trigrams, n)
-        noise = np.bincount(word, counts, n) + 1.0
-        noise /= noise.sum()
-        log_noise = np.log(_NOISE * noise).astype(np.float32)
-        ends = np.cumsum(counts)
+    def log10(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Normalised log10 probabilities of the words, each in its context."""
+        found, size = np.zeros(len(words)), self._group_size(len(self.bias))
+        for a in range(0, len(words), _PART):
+            word, vector = words[a : a + _PART], self.predicted(contexts[a : a + _PART])
+            group = self.group(word)
+            shares = _log_shares(vector, self.groups, self.group_bias, group)
+            order = np.argsort(group, kind="stable")
+            ends = np.cumsum(np.bincount(group, minlength=len(self.groups)))
+            for g in range(1, len(self.groups)):
+                own, first = order[ends[g - 1] : ends[g]], 1 + (g - 1) * size
+                if len(own):
+                    rows = slice(first, first + size)
+                    shares[own] += _log_shares(vector[own], self.outputs[rows], self.bias[rows], word[own] - first)
+            found[a : a + _PART] = shares
+        return found / np.log(10)
+
+    def learn(self, words: np.ndarray, rate: float, seed: int, steps: int = _STEPS) -> None:
+        """Noise-contrastive estimation on tokens drawn from a sequence of texts."""
+        draw, contexts = np.random.default_rng(seed), self.contexts(words)
+        counts = np.bincount(words, minlength=len(self.bias)) + 1.0
+        group_of = self.group(np.arange(len(counts)))
+        in_group = np.bincount(group_of, counts)
+        ends, group_ends = np.cumsum(counts), np.cumsum(in_group)
+        last = np.cumsum(np.bincount(group_of)) - 1
+        share, group_share = np.log(counts / in_group[group_of]), np.log(in_group / in_group.sum())
+        if not self.group_bias.any():
+            self.bias += share.astype(np.float32)
+            self.group_bias += group_share.astype(np.float32)
+        noise, group_noise = ((np.log(_NOISE) + s).astype(np.float32) for s in (share, group_share))
         squares = [np.full_like(p, 1e-6) for p in self.parameters]
-        if not self.bias.any():
-            self.bias += np.log(noise).astype(np.float32)
         for _ in range(steps):
-            picked = np.searchsorted(ends, draw.integers(0, ends[-1], _BATCH), "right")
-            far, near = np.divmod(context[picked], n)
-            real, false = word[picked], draw.choice(n, _NOISE, p=noise)
-            vector = self.predicted(context[picked])
-            logit = (vector * self.outputs[real]).sum(axis=1) + self.bias[real] - log_noise[real]
-            off_real = 1 / (1 + np.exp(-logit)) - 1
-            logits = vector @ self.outputs[false].T + self.bias[false] - log_noise[false]
-            off_false = 1 / (1 + np.exp(-logits))
-            slope = off_real[:, None] * self.outputs[real] + off_false @ self.outputs[false]
-            vectors = partial(_summed_by, n=n)
-            slopes = [
-                vectors(far, slope @ self.places[0].T) + vectors(near, slope @ self.places[1].T),
-                np.stack([self.inputs[far].T @ slope, self.inputs[near].T @ slope]),
-                vectors(real, off_real[:, None] * vector) + vectors(false, off_false.T @ vector),
-                vectors(real, off_real[:, None])[:, 0] + vectors(false, off_false.sum(axis=0)[:, None])[:, 0],
-            ]
-            for p, step, square in zip(self.parameters, slopes, squares):
-                step = (step / _BATCH).astype(np.float32)
-                square += step**2
-                p -= rate * step / np.sqrt(square)
-
-
-def _summed_by(places: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
-    """The sum of the vectors for each of ``n`` places."""
-    width = vectors.shape[1]
-    return np.bincount((places[:, None] * width + np.arange(width)).ravel(), vectors.ravel(), n * width).reshape(n, width)
+            at = draw.integers(0, len(words), _BATCH)
+            word, far, near = words[at], *np.divmod(contexts[at], len(self.bias))
+            vector, group = self.predicted(contexts[at]), group_of[word]
+            slope = np.zeros_like(vector)
+            false = np.searchsorted(group_ends, draw.random((_BATCH, _NOISE)) * group_ends[-1], "right")
+            rows = np.column_stack([group, np.minimum(false, len(in_group) - 1)])
+            slope += _contrasted(vector, rows, self.groups, self.group_bias, group_noise, squares[2:4], rate)
+            inner = np.flatnonzero(word)
+            if len(inner):
+                group = group[inner, None]
+                false = np.searchsorted(ends, group_ends[group] - draw.random((len(inner), _NOISE)) * in_group[group], "right")
+                rows = np.column_stack([word[inner], np.minimum(false, last[group])])
+                slope[inner] += _contrasted(vector[inner], rows, self.outputs, self.bias, noise, squares[4:], rate)
+            places = np.stack([self.inputs[far].T @ slope, self.inputs[near].T @ slope]) / _BATCH
+            inputs = np.concatenate([slope @ self.places[0].T, slope @ self.places[1].T])
+            _descend(self.inputs, squares[0], np.concatenate([far, near]), inputs, rate)
+            squares[1] += places**2
+            self.places -= rate * places / np.sqrt(squares[1])
+
+
+def _log_shares(vectors: np.ndarray, outputs: np.ndarray, bias: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The logarithm of the right output's share among all, for each vector."""
+    scores = vectors @ outputs.T + bias
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[np.arange(len(right)), right].astype(np.float64)
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
+def _contrasted(
+    vector: np.ndarray, rows: np.ndarray, outputs: np.ndarray, bias: np.ndarray, log_noise: np.ndarray,
+    squares: list[np.ndarray], rate: float,
+) -> np.ndarray:
+    """Tell each first row from the noise after it; returns the slope for the vectors."""
+    found = outputs[rows]
+    logits = (found @ vector[:, :, None])[:, :, 0] + bias[rows] - log_noise[rows]
+    off = 1 / (1 + np.exp(-logits))
+    off[:, 0] -= 1
+    slope = (off[:, None] @ found)[:, 0]
+    _descend(outputs, squares[0], rows.ravel(), (off[:, :, None] * vector[:, None]).reshape(-1, vector.shape[1]), rate)
+    _descend(bias[:, None], squares[1][:, None], rows.ravel(), off.reshape(-1, 1), rate)
+    return slope
+
+
+def _descend(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """One step of adaptive gradient descent for the rows that have slopes."""
+    order = np.argsort(rows)
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    touched, step = rows[order[starts]], np.add.reduceat(slopes[order], starts) / _BATCH
+    squares[touched] += step**2
+    values[touched] -= rate * step / np.sqrt(squares[touched])
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[str]]:
@@ -160,79 +213,80 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[str]]:
         yield texts
 
 
-def _frequent_words(texts: DataFrame, n: int) -> np.ndarray:
-    """Hashes of the end and of the ``n`` most frequent words, by what each task finds often."""
+def _frequent_words(texts: DataFrame, most: int | None) -> np.ndarray:
+    """Hashes of the end and of the ``most`` frequent words, the most frequent first.
 
-    def often(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _chunks(batches):
-            counts = Counter()
-            for text in texts:
-                counts.update(tokens(text))
-            least = sum(counts.values()) / (20 * n)
-            found = [(w, c) for w, c in counts.items() if c >= least]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.binary(), pa.int64()))], names=["word", "n"])
+    By default, these are as many as the square root of the number of tokens.
+    """
 
-    counts = texts.mapInArrow(often, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("word") != F.lit(_END)).orderBy(F.desc("n"), "word").limit(n).collect()
-    return _hashes([_END, *(bytes(r["word"]) for r in top)])
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _chunks(batches):
+            hashes, place, _ = _encoded(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(place))], names=["word", "n"])
+
+    end = _hashes([_END])
+    counts = texts.mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = written(counts.where(F.col("word") != int(end.view(np.int64)[0])), "word-counts")
+    least, found = 1, 0
+    sizes = sorted(((r["n"], r["words"]) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
+    most = most or max(LEAST_WORDS, math.isqrt(sum(n * words for n, words in sizes)))
+    for least, words in sizes:
+        found += words
+        if found >= most:
+            break
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(most).select("word").toArrow()
+    return np.concatenate([end, top["word"].to_numpy().astype(np.int64).view(np.uint64)])
 
 
-def _added_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row with the summed weights and vectors of many."""
-    weight, total = 0, 0.0
-    for part in parts:
-        weight += sum(part["weight"].to_pylist())
-        for data in part["data"]:
-            total = total + np.frombuffer(data.as_buffer())
-    yield pa.RecordBatch.from_arrays([pa.array([weight], pa.int64()), pa.array([total.tobytes()], pa.binary())], names=["weight", "data"])
+def _averaged(parts: pa.Table) -> pa.Table:
+    """One slice of the tasks' models, averaged by their numbers of tokens."""
+    weights = parts["weight"].to_numpy()
+    total = sum(w * np.frombuffer(data.as_buffer(), np.float32).astype(np.float64) for w, data in zip(weights, parts["data"]))
+    return pa.table([parts["slice"][:1], pa.array([(total / weights.sum()).astype(np.float32).tobytes()], pa.binary())], names=["slice", "data"])
 
 
-def train(docs: DataFrame, frequent_words: int = FREQUENT_WORDS, passes: int = 4, text_column: str = "text") -> LogBilinear:
+def train(docs: DataFrame, frequent_words: int | None = None, passes: int = 4, text_column: str = "text") -> LogBilinear:
     """A model of all texts in ``docs``.
 
-    The tasks count which frequent words follow each other in their texts. In
-    each pass they train copies of the model on their counts, whose average,
-    weighted by tokens, starts the next pass.
+    The tasks number the words of their texts. In each pass they train copies of
+    the model on them, whose average, weighted by tokens, starts the next pass.
     """
     texts = docs.select(F.coalesce(docs[text_column], F.lit("")).alias("text"))
     spark = docs.sparkSession
     model = LogBilinear.new(_frequent_words(texts, frequent_words))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _chunks(batches):
-            hashes, place, sizes = _encoded(texts)
-            classes = model.classes(hashes)[place]
-            trigrams, counts = np.unique(model.contexts(classes, sizes) * len(model.bias) + classes, return_counts=True)
-            packed = [[blocks.pack(trigrams)], [blocks.pack(counts)]]
-            yield pa.RecordBatch.from_arrays([pa.array(p, pa.binary()) for p in packed], names=["trigrams", "counts"])
+            hashes, place, _ = _encoded(texts)
+            numbered = pa.array(sent.value.words(hashes)[place].astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(numbered)], numbered)], names=["words"])
 
-    counted = written(texts.mapInArrow(count, "trigrams binary, counts binary"), "trigrams")
+    sent = spark.sparkContext.broadcast(model)
+    numbered = written(texts.mapInArrow(number, "words array<int>"), "numbered-words")
     for step in range(passes):
         sent = spark.sparkContext.broadcast(model)
 
         def learn(batches: Iterable[pa.RecordBatch], sent=sent, step=step) -> Iterator[pa.RecordBatch]:
-            total, weight = None, 0
-            for batch in batches:
-                for trigrams, counts in zip(batch["trigrams"], batch["counts"]):
-                    own = LogBilinear(sent.value.frequent, *(p.copy() for p in sent.value.parameters))
-                    counts = blocks.unpack(counts).astype(np.int64)
-                    own.learn(blocks.unpack(trigrams).astype(np.int64), counts, 0.05 / (1 + step), step)
-                    n = int(counts.sum())
-                    values = [p.astype(np.float64) * n for p in own.parameters]
-                    total = values if total is None else [a + b for a, b in zip(total, values)]
-                    weight += n
+            total, weight = 0.0, 0
+            for words in (row.values.to_numpy().astype(np.int64) for batch in batches for row in batch["words"]):
+                start = sent.value
+                own = LogBilinear(start.known, start.numbers, *(p.copy() for p in start.parameters))
+                own.learn(words, 0.05 / (1 + step), step)
+                total = total + np.concatenate([p.ravel() for p in own.parameters]).astype(np.float64) * len(words)
+                weight += len(words)
             if weight:
-                data = np.concatenate([p.ravel() for p in total]).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([weight], pa.int64()), pa.array([data], pa.binary())], names=["weight", "data"])
-
-        learnt = counted.mapInArrow(learn, "weight bigint, data binary")
-        added = learnt.groupBy(F.pmod(F.xxhash64("data"), F.lit(_SUMS))).applyInArrow(_added_up, learnt.schema).collect()
-        weight, total = sum(r["weight"] for r in added), sum(np.frombuffer(r["data"]) for r in added)
-        if not weight:
+                mean = (total / weight).astype(np.float32)
+                data = [mean[a : a + _SLICE].tobytes() for a in range(0, len(mean), _SLICE)]
+                columns = [pa.array(range(len(data)), pa.int64()), pa.array([weight] * len(data), pa.int64()), pa.array(data, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["slice", "weight", "data"])
+
+        learnt = numbered.mapInArrow(learn, "slice bigint, weight bigint, data binary")
+        slices = learnt.groupBy("slice").applyInArrow(_averaged, "slice bigint, data binary").collect()
+        if not slices:
             break
-        cuts = np.cumsum([p.size for p in model.parameters])[:-1]
-        parts = np.split((total / weight).astype(np.float32), cuts)
-        model = LogBilinear(model.frequent, *(v.reshape(p.shape) for v, p in zip(parts, model.parameters)))
+        mean = np.frombuffer(b"".join(r["data"] for r in sorted(slices, key=lambda r: r["slice"])), np.float32)
+        parts = np.split(mean, np.cumsum([p.size for p in model.parameters])[:-1])
+        model = LogBilinear(model.known, model.numbers, *(v.reshape(p.shape) for v, p in zip(parts, model.parameters)))
     return model
 
 
@@ -245,7 +299,7 @@ def score_texts(
     ``base_score`` adds up log10((c + 1) / (N + V + 1)) over a text's tokens, where
     c is the token's count in the documents whose column ``training`` is true, N
     the sum and V the number of all counts. ``score`` is the model's log10
-    probability of the text; within the class of other words, these share in the
+    probability of the text; unknown words divide the share of word 0 in the
     same way. A missing text is an empty one and has one token, its end.
     """
     flagged = docs.select(docs[id_column].alias("doc_id"), docs[text_column].alias("text"), docs[training].alias("training"))
@@ -261,26 +315,26 @@ def score_texts(
 
     def total(sent_keys: pa.Table) -> pa.Table:
         keys, totals, _ = blocks.summed(sent_keys)
-        known, other = totals > 0, sent.value.classes(keys) == 0
+        known, other = totals > 0, sent.value.words(keys) == 0
         figures = [totals.sum(), known.sum(), totals[other].sum(), (known & other).sum()]
         return pa.table([pa.array([int(f)]) for f in figures], names=["n", "v", "n_other", "v_other"])
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         hashes, place, sizes = _encoded(block["text"].to_pylist())
         counts = blocks.looked_up(hashes, *blocks.received(answered))
-        classes = sent.value.classes(hashes)
+        known = sent.value.words(hashes)[place]
         share, text = np.log10(counts + 1.0), np.repeat(np.arange(len(sizes)), sizes)
-        by_class = sent.value.log10(sent.value.contexts(classes[place], sizes), classes[place]) if len(place) else np.zeros(0)
+        by_word = sent.value.log10(sent.value.contexts(known), known)
         added = partial(np.bincount, text, minlength=len(sizes))
-        other = (classes == 0)[place]
-        columns = [block["id"], sizes, added(weights=(counts > 0)[place]).astype(np.int64), added(weights=share[place]), added(weights=by_class + share[place] * other), added(weights=other)]
-        return pa.table(columns, names=["id", "n_tokens", "n_known", "shares", "classes", "others"])
+        other = known == 0
+        columns = [block["id"], sizes, added(weights=(counts > 0)[place]).astype(np.int64), added(weights=share[place]), added(weights=by_word + share[place] * other), added(weights=other)]
+        return pa.table(columns, names=["id", "n_tokens", "n_known", "shares", "by_word", "others"])
 
     summaries = rows.groupBy("block").applyInArrow(count, blocks.SUMMARY)
     totals = summaries.groupBy("bucket").applyInArrow(total, "n bigint, v bigint, n_other bigint, v_other bigint")
     totals = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals.columns])
     scored = rows.groupBy("block").cogroup(blocks.answers(summaries).groupBy("block")).applyInArrow(
-        score, "id bigint, n_tokens bigint, n_known bigint, shares double, classes double, others double"
+        score, "id bigint, n_tokens bigint, n_known bigint, shares double, by_word double, others double"
     )
     return scored.crossJoin(F.broadcast(totals)).select(
         F.nullif("id", F.lit(LAST_ID)).alias("doc_id"),
@@ -288,5 +342,5 @@ def score_texts(
         "n_known",
         F.col("n").alias("train_tokens"),
         (F.col("shares") - F.col("n_tokens") * F.log10(F.col("n") + F.col("v") + 1)).alias("base_score"),
-        (F.col("classes") - F.col("others") * F.log10(F.col("n_other") + F.col("v_other") + 1)).alias("score"),
+        (F.col("by_word") - F.col("others") * F.log10(F.col("n_other") + F.col("v_other") + 1)).alias("score"),
     )

@@ -174,6 +174,12 @@ def test_language_model(spark, docs, texts):
     assert np.allclose(whole, 1, atol=1e-4)
 
 
+def test_the_language_model_knows_more_words_of_a_larger_corpus(spark):
+    texts = [" ".join(f"w{(i * k) % 600}" for i in range(6000)) for k in (1, 7, 11, 13) * 20]
+    model = language_model.train(frame(spark, texts), passes=1)
+    assert (model.words(language_model._hashes(b"w%d" % i for i in range(600))) > 0).all()
+
+
 def test_empty_tables(spark, no_docs):
     nothing = spark.createDataFrame([], "doc_id bigint, item_id bigint, text string, toxic int")
     model = toxicity.train_on(no_docs, nothing)
