@@ -34,7 +34,7 @@ _END = b"\n"  # no word holds white space
 _VECTOR = 24
 _NOISE = 8  # for each example, of groups and of words
 _BATCH = 1024
-_STEPS = 100  # in each pass, for each chunk of texts
+_LEAST_STEPS = 100  # in each pass, for each chunk of texts
 _CHUNK = 2**23
 _PART = 2**17  # tokens scored at once
 _SLICE = 2**15  # parameters of the tasks' models that are averaged together
@@ -132,8 +132,11 @@ class LogBilinear:
             found[a : a + _PART] = shares
         return found / np.log(10)
 
-    def learn(self, words: np.ndarray, rate: float, seed: int, steps: int = _STEPS) -> None:
-        """Noise-contrastive estimation on tokens drawn from a sequence of texts."""
+    def learn(self, words: np.ndarray, rate: float, seed: int, passes: int = 1) -> None:
+        """Noise-contrastive estimation on tokens drawn from a sequence of texts.
+
+        All ``passes`` together draw as many tokens as there are, or more.
+        """
         draw, contexts = np.random.default_rng(seed), self.contexts(words)
         counts = np.bincount(words, minlength=len(self.bias)) + 1.0
         group_of = self.group(np.arange(len(counts)))
@@ -146,7 +149,7 @@ class LogBilinear:
             self.group_bias += group_share.astype(np.float32)
         noise, group_noise = ((np.log(_NOISE) + s).astype(np.float32) for s in (share, group_share))
         squares = [np.full_like(p, 1e-6) for p in self.parameters]
-        for _ in range(steps):
+        for _ in range(max(_LEAST_STEPS, math.ceil(len(words) / (_BATCH * passes)))):
             at = draw.integers(0, len(words), _BATCH)
             word, far, near = words[at], *np.divmod(contexts[at], len(self.bias))
             vector, group = self.predicted(contexts[at]), group_of[word]
@@ -271,7 +274,7 @@ def train(docs: DataFrame, frequent_words: int | None = None, passes: int = 4, t
             for words in (row.values.to_numpy().astype(np.int64) for batch in batches for row in batch["words"]):
                 start = sent.value
                 own = LogBilinear(start.known, start.numbers, *(p.copy() for p in start.parameters))
-                own.learn(words, 0.05 / (1 + step), step)
+                own.learn(words, 0.05 / (1 + step), step, passes)
                 total = total + np.concatenate([p.ravel() for p in own.parameters]).astype(np.float64) * len(words)
                 weight += len(words)
             if weight:

@@ -180,6 +180,19 @@ def test_the_language_model_knows_more_words_of_a_larger_corpus(spark):
     assert (model.words(language_model._hashes(b"w%d" % i for i in range(600))) > 0).all()
 
 
+def test_training_draws_as_many_tokens_as_a_long_text_has():
+    drawn = []
+
+    class Counting(language_model.LogBilinear):
+        def predicted(self, contexts):
+            drawn.append(len(contexts))
+            return super().predicted(contexts)
+
+    words = np.random.default_rng(1).integers(0, 11, 500_000)
+    Counting.new(language_model._hashes([b"\n", *(b"%d" % i for i in range(9))])).learn(words, 0.05, 0)
+    assert sum(drawn) >= len(words)
+
+
 def test_empty_tables(spark, no_docs):
     nothing = spark.createDataFrame([], "doc_id bigint, item_id bigint, text string, toxic int")
     model = toxicity.train_on(no_docs, nothing)
