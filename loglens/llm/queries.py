@@ -6,7 +6,9 @@ Each function takes (spark, data_dir), reads ``documents.parquet`` there (and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm import (
@@ -15,8 +17,11 @@ from loglens.llm import (
     language_model,
     licenses,
     line_dedup,
+    manifest,
     mixing,
     passage_dedup,
+    phrases,
+    quality,
     sharding,
     simhash,
     toxicity,
@@ -131,6 +136,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality per document; a fifth of the ids is kept out of training. Doubtful documents count as good."""
+    docs = read_documents(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    ranking = quality.train_on(docs, labels, lambda doc_id: ~held_out(doc_id, 5, 0))
+    return quality.score_quality(docs.select("doc_id", "text"), ranking).select(
+        "doc_id",
+        held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per document that lie in 13-word windows of benchmark items."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -143,3 +161,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"),
     )
+
+
+def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether each is still found as it was.
+
+    A fifth of the texts, by the CRC-32 of the id, is found in lower case (A-Z only).
+    """
+    docs = read_documents(spark, data_dir)
+    capitals = string.ascii_uppercase
+    found = F.when(held_out(docs["doc_id"], 5, 0), F.translate(docs["text"], capitals, capitals.lower())).otherwise(docs["text"])
+    proved = manifest.dataset_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], {"text": found})
+    siblings = F.transform("path", lambda step: F.concat(step["left"], step["right"]))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stick together most."""
+    found = phrases.collocations(read_documents(spark, data_dir).select("text", "lang"), least=100, longest=5)
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where("rank <= 2000")
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
