@@ -3,17 +3,21 @@
 Phrases are counted by Toivonen's method. A part of the documents proposes
 frequent phrases. One pass over all documents then counts these proposals exactly,
 and with them their negative border: phrases that were not proposed though all
-shorter phrases in them were. If one of the border turns out to be frequent,
-longer ones around it may be too, so another pass counts those, until no such
-phrase is left. Each pass makes at least one more length complete.
-
-Tasks know the proposals as a Bloom filter of bounded size. What it lets through
-by mistake is merely counted too; only exact counts decide.
+shorter phrases in them were. If some of the border turn out to be frequent,
+longer ones around them may be too. All pairs of frequent words have been counted
+by then, so one more pass over the phrases made of frequent pairs leaves none out.
+
+The border is large and hardly ever frequent, so its phrases are counted under
+64-bit keys; those that reach the limit are counted again by name. Tasks know the
+proposals as a Bloom filter of bounded size. What keys or filter confuse is
+merely counted once more; only exact counts decide.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.blocks import slices
 from loglens.llm.line_dedup import BloomFilter
 from loglens.sources.output import written
 
@@ -31,15 +34,16 @@ from loglens.sources.output import written
 SAMPLE_EVERY = 8
 SAMPLE_CAUTION = 0.3
 
-#: Bits of the filter for each phrase that can be frequent, and at most.
+#: Bits of the filter for each phrase of one length that can be frequent, and at most.
 BITS_PER_PHRASE = 16
 MOST_BITS = 2**28
 
-_CHUNK = 2**22  # bytes of text whose words are numbered together
+_CHUNK = 2**20  # bytes of text whose words are numbered together
 _SEGMENT = 2**18  # bytes of the filter
-_LONGEST = 2**16  # words of a phrase
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "lang string, phrase string, n bigint"
+_COUNTS = "lang string, phrase string, key bigint, n bigint"
+
+_BREAK = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 
 #: Maps bytes of UTF-8 text so that blanks part words and line feeds part pieces.
 _BYTES = bytes(
@@ -51,15 +55,24 @@ def tokens(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts in order, and the number of the piece that each lies in."""
     data = b"\n".join(texts).translate(_BYTES)
     raw = np.frombuffer(data, np.uint8)
-    breaks = raw == 0x0A
-    blank = breaks | (raw == 0x20)
-    starts = ~blank
-    starts[1:] &= blank[:-1]
-    pieces = np.cumsum(breaks)[starts]
-    if not len(pieces):
-        return pa.array([], pa.string()), pieces
+    blank = (raw == 0x0A) | (raw == 0x20)
+    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+    if not len(starts):
+        return pa.array([], pa.string()), starts
     whole = pa.array([data.strip(b" \n")], pa.binary()).cast(pa.string())
-    return pc.ascii_split_whitespace(whole).flatten(), pieces
+    return pc.ascii_split_whitespace(whole).flatten(), np.searchsorted(np.flatnonzero(raw == 0x0A), starts).astype(np.int32)
+
+
+def cut(text: bytes, most: int) -> Iterator[bytes]:
+    """A long text in parts of about ``most`` bytes, cut where pieces end."""
+    start = 0
+    while len(text) - start > most:
+        end = _BREAK.search(text, start + most)
+        if not end:
+            break
+        yield text[start : end.start()]
+        start = end.end()
+    yield text[start:]
 
 
 def _keys(lang: str, words: list[np.ndarray]) -> np.ndarray:
@@ -74,42 +87,56 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words.cast(pa.binary()).to_pylist()), np.uint64, len(words))
 
 
-def phrase_counts(
-    lang: str, texts: list[bytes], longest: int, known: BloomFilter, counted: BloomFilter | None, sampling: bool
-) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """(phrases, their counts) for each length from 2 words, as far as they need counting.
+@dataclass
+class Pass:
+    """What a pass over texts counts: phrases of ``shortest`` to ``longest`` words.
 
-    That is a phrase whose beginning and end, each one word shorter, are both
-    ``known``, but not both ``counted``. When ``sampling``, only single words have
-    to be known.
+    All phrases of up to ``judged`` words in them have to be ``known``, but those of
+    the ``border``, in which only the shorter ones are. All are counted by key, or if
+    ``named``, known ones by name. An earlier pass with a border has named the phrases
+    that are ``counted``, and judged all phrases around them.
     """
-    words, pieces = tokens(texts)
-    coded = words.dictionary_encode()
-    ids = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    hashes = _hashes(coded.dictionary)
-    by_word = _keys(lang, [hashes])
-    fit = known.known(by_word)[ids]
-    old = counted.known(by_word)[ids] if counted else np.zeros(len(ids), bool)
-    codes = ids
-    for size in range(2, longest + 1):
-        if len(ids) < size:
-            return
-        at = np.flatnonzero(fit[:-1] & fit[1:] & (pieces[: len(ids) - size + 1] == pieces[size - 1 :]))
-        if not len(at):
-            return
-        _, first, inverse, counts = np.unique(
-            codes[at] * len(hashes) + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True
-        )
-        first = at[first]
-        new = ~(old[first] & old[first + 1])
-        if new.any():
-            yield pc.binary_join_element_wise(*[words.take(pa.array(first[new] + i)) for i in range(size)], " "), counts[new]
-        keys = _keys(lang, [hashes[ids[first + i]] for i in range(size)])
-        codes, fit, old = np.zeros(len(fit) - 1, np.int64), np.zeros(len(fit) - 1, bool), np.zeros(len(fit) - 1, bool)
-        codes[at] = inverse
-        fit[at] = True if sampling else known.known(keys)[inverse]
-        if counted:
-            old[at] = counted.known(keys)[inverse]
+
+    known: BloomFilter
+    judged: int
+    longest: int
+    shortest: int = 2
+    named: bool = True
+    border: bool = False
+    counted: BloomFilter | None = None
+
+    def counts(self, lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        """The phrases of each length, with their counts."""
+        words, pieces = tokens(texts)
+        coded = words.dictionary_encode()
+        ids = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        hashes = _hashes(coded.dictionary)
+        keys = _keys(lang, [hashes])
+        fit = self.known.known(keys)[ids]
+        old = self.counted.known(keys)[ids] if self.counted else np.zeros(len(ids), bool)
+        codes = ids
+        for size in range(2, self.longest + 1):
+            at = np.flatnonzero(fit[:-1] & fit[1:] & (pieces[: 1 - size] == pieces[size - 1 :])) if len(ids) >= size else ()
+            if not len(at):
+                return
+            _, first, inverse, n = np.unique(
+                codes[at] * len(hashes) + ids[at + size - 1], return_index=True, return_inverse=True, return_counts=True
+            )
+            first = at[first]
+            keys = _keys(lang, [hashes[ids[first + i]] for i in range(size)])
+            settled = old[first] & old[first + 1]
+            known = self.known.known(keys) | (~settled & (size > self.judged))
+            before = settled & self.counted.known(keys) if self.counted else settled
+            if size >= self.shortest:
+                named = known & ~before if self.named else np.zeros(len(keys), bool)
+                if named.any():
+                    phrases = [words.take(pa.array(first[named] + i)) for i in range(size)]
+                    yield _rows(lang, pc.binary_join_element_wise(*phrases, " "), keys[named], n[named])
+                others = ~known if self.named else known
+                if others.any() and (self.border or not self.named):
+                    yield _rows(None, pa.nulls(int(others.sum())), keys[others], n[others])
+            codes, fit, old = np.zeros(len(fit) - 1, np.int64), np.zeros(len(fit) - 1, bool), np.zeros(len(fit) - 1, bool)
+            codes[at], fit[at], old[at] = inverse, known[inverse], before[inverse]
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -117,45 +144,57 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
         for number, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch["text"].filter(pc.equal(langs.indices, number)).cast(pa.binary())
-            sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-            for part in slices(sizes + 1, _CHUNK):
-                yield lang, texts[part.start : part.stop].to_pylist()
+            part, size = [], 0
+            for at in np.flatnonzero(langs.indices.to_numpy() == number).tolist():
+                for text in cut(batch["text"][at].as_buffer().to_pybytes(), _CHUNK):
+                    part.append(text)
+                    size += len(text)
+                    if size >= _CHUNK:
+                        yield lang, part
+                        part, size = [], 0
+            if part:
+                yield lang, part
 
 
-def _rows(lang: str, phrases: pa.Array, counts: Iterable[int]) -> pa.RecordBatch:
-    columns = [pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()), pa.array(counts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
+def _rows(lang: str | None, phrases: pa.Array, keys: np.ndarray | None, n: Iterable[int]) -> pa.RecordBatch:
+    keys = pa.nulls(len(phrases), pa.int64()) if keys is None else pa.array(keys.view(np.int64))
+    columns = [pa.array([lang] * len(phrases), pa.string()), phrases.cast(pa.string()), keys, pa.array(n, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "key", "n"])
 
 
 def _summed(counts: DataFrame, least: int) -> DataFrame:
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least))
+    """Counts of all tasks added up, without phrases below ``least``."""
+    summed = counts.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
+    return written(summed.where((F.col("n") >= least) | (F.col("phrase").isNull() & F.col("key").isNull())), "phrases")
 
 
 def word_counts(texts: DataFrame, least: int) -> DataFrame:
-    """``lang, phrase, n`` of all words found ``least`` times; the phrase NULL counts all words of a language."""
+    """All words found ``least`` times; a row without phrase and key counts all words of a language."""
+
+    def with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["lang"].unique().to_pylist():
+                rows = batch.filter(pc.and_(pc.equal(batch["lang"], lang), pc.is_valid(batch["phrase"])))
+                yield _rows(lang, rows["phrase"], _keys(lang, [_hashes(rows["phrase"])]), rows["n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, part in _by_language(batches):
             found = tokens(part)[0].value_counts()
-            yield _rows(lang, found.field("values"), found.field("counts"))
-            yield _rows(lang, pa.array([None], pa.string()), [pc.sum(found.field("counts")).as_py() or 0])
+            words, n = found.field("values"), found.field("counts")
+            yield _rows(lang, words, None, n)
+            yield _rows(lang, pa.nulls(1), None, [pc.sum(n).as_py() or 0])
 
-    return _summed(texts.mapInArrow(count, _COUNTS), least)
+    found = _summed(texts.mapInArrow(count, _COUNTS), least)
+    return found.where("phrase IS NULL").unionByName(found.mapInArrow(with_keys, _COUNTS))
 
 
-def _filter_of(phrases: DataFrame, bits: int, data: bytes | None = None) -> BloomFilter:
-    """The filter ``data`` with the given phrases added, merged from those of all tasks."""
+def _filter_of(phrases: DataFrame, bits: int, others: BloomFilter | None = None) -> BloomFilter:
+    """A filter that knows the phrases and what ``others`` knows, merged from those of all tasks."""
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = BloomFilter(bits)
         for batch in batches:
-            langs, split = batch["lang"].dictionary_encode(), pc.split_pattern(batch["phrase"], " ")
-            groups = langs.indices.to_numpy() * _LONGEST + pc.list_value_length(split).to_numpy()
-            for group in np.unique(groups).tolist():
-                lang, size = langs.dictionary[group // _LONGEST].as_py(), group % _LONGEST
-                words = _hashes(split.filter(pa.array(groups == group)).flatten()).reshape(-1, size)
-                found.add(_keys(lang, list(words.T)))
+            found.add(batch["key"].to_numpy(zero_copy_only=False).view(np.uint64))
         parts = {at: found.data[at : at + _SEGMENT] for at in range(0, bits // 8, _SEGMENT)}
         parts = {at: part.tobytes() for at, part in parts.items() if part.any()}
         yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(parts.values(), pa.binary())], names=["at", "data"])
@@ -167,8 +206,8 @@ def _filter_of(phrases: DataFrame, bits: int, data: bytes | None = None) -> Bloo
                 merged = merged | np.frombuffer(value.as_buffer(), np.uint8)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int64()), pa.array([merged.tobytes()], pa.binary())], names=["at", "data"])
 
-    whole = np.frombuffer(data or bytes(bits // 8), np.uint8).copy()
-    filled = phrases.select("lang", "phrase").mapInArrow(fill, "at bigint, data binary")
+    whole = others.data.copy() if others else np.zeros(bits // 8, np.uint8)
+    filled = phrases.where("key IS NOT NULL").select("key").mapInArrow(fill, "at bigint, data binary")
     for row in filled.groupBy("at").applyInArrow(merge, "at bigint, data binary").toLocalIterator():
         whole[row["at"] : row["at"] + len(row["data"])] |= np.frombuffer(row["data"], np.uint8)
     return BloomFilter(bits, whole.tobytes())
@@ -180,38 +219,34 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5, sampl
     ``texts`` has the columns ``lang`` and ``text``, neither of them null. The
     phrase NULL counts all words of a language.
     """
-    context = texts.sparkSession.sparkContext
 
-    def counts(rows: DataFrame, known: BloomFilter, counted: BloomFilter | None = None, sampling: bool = False) -> DataFrame:
-        sent = context.broadcast((known, counted))
+    def counts(rows: DataFrame, least: int, phrases: Pass) -> DataFrame:
+        sent = texts.sparkSession.sparkContext.broadcast(phrases)
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, part in _by_language(batches):
-                for phrases, n in phrase_counts(lang, part, longest, *sent.value, sampling):
-                    yield _rows(lang, phrases, n)
+                yield from sent.value.counts(lang, part)
 
-        return rows.mapInArrow(count, _COUNTS)
+        return _summed(rows.mapInArrow(count, _COUNTS), least)
 
-    found = written(word_counts(texts, least), "phrases")
-    total = found.where("phrase IS NULL").agg(F.sum("n")).first()[0] or 0
+    words = word_counts(texts, least)
+    total = words.where("key IS NULL").agg(F.sum("n")).first()[0] or 0
     # No more phrases of one length than this can be frequent.
-    most = longest * total // least + 1
+    most = total // least + 1
     bits = min(MOST_BITS, 1 << max(16, int(most * BITS_PER_PHRASE - 1).bit_length()))
+    known = _filter_of(words, bits)
 
-    known = _filter_of(found.where("phrase IS NOT NULL"), bits)
     sample = texts.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(sample_every)) == 0)
     enough = max(2, round(SAMPLE_CAUTION * least / sample_every))
-    proposed = written(_summed(counts(sample, known, sampling=True), enough), "proposed-phrases")
-    known, counted = _filter_of(proposed, bits, known.data.tobytes()), None
-    while True:
-        new = written(_summed(counts(texts, known, counted), least), "phrases")
-        found = found.unionByName(new)
-        # Frequent phrases that no one proposed can have longer ones around them.
-        missed = written(new.where(F.size(F.split("phrase", " ")) < longest).join(proposed, ["lang", "phrase"], "left_anti"), "missed-phrases")
-        if missed.isEmpty():
-            return found
-        proposed = proposed.unionByName(missed)
-        known, counted = _filter_of(missed, bits, known.data.tobytes()), known
+    known = _filter_of(counts(sample, enough, Pass(known, 1, 2, named=False)), bits, known)
+    known = _filter_of(counts(sample, enough, Pass(known, 2, longest, 3, named=False)), bits, known)
+
+    counted = counts(texts, least, Pass(known, longest, longest, border=True))
+    found = words.unionByName(counted.where("phrase IS NOT NULL"))
+    missed = counted.where("phrase IS NULL")
+    if not missed.isEmpty():
+        found = found.unionByName(counts(texts, least, Pass(_filter_of(missed, bits, known), 2, longest, counted=known)))
+    return found.select("lang", "phrase", "n")
 
 
 def _parts(words: Column, shortest: int) -> Column:

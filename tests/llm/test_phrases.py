@@ -45,14 +45,21 @@ def rows():
     return [(draw.choice(["en", "de", None, "und"]), t) for t in texts] + odd
 
 
-@pytest.mark.parametrize("least, sample_every", [(5, 8), (20, 8), (20, 10**6)])
-def test_collocations(spark, rows, least, sample_every):
-    """Also without any sampled document, when passes over the border alone have to find all phrases."""
+@pytest.mark.parametrize("least, sample_every, bits", [(5, 8, 2**28), (20, 8, 2**28), (20, 10**6, 2**28), (20, 8, 2**9)])
+def test_collocations(spark, rows, least, sample_every, bits, monkeypatch):
+    """Also without any sampled document, when the border alone has to lead to all phrases, and with far too small a filter."""
+    monkeypatch.setattr(phrases, "MOST_BITS", bits)
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
     found = phrases.collocations(docs, least, 5, sample_every=sample_every)
     assert {(r["lang"], r["phrase"]): (r["a"], r["l"], r["r"], r["n"], r["score"]) for r in found.collect()} == plain_collocations(rows, least, 5)
 
 
+def test_long_texts_are_cut_where_pieces_end():
+    text = b"a b. c d e f g h, i;j k"
+    assert list(phrases.cut(text, 6)) == [b"a b. c d e f g h", b" i;j k"]
+    assert list(phrases.cut(text, 100)) == [text] and list(phrases.cut(b"a b c d", 2)) == [b"a b c d"]
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).isEmpty()
 
