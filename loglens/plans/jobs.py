@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import anomaly, combined, filters, host_kinds as kinds, parse, quality, sessions, sketches, topk, traffic
+from loglens.operators import anomaly, combined, filters, host_kinds as kinds, outages, parse, quality, sessions, sketches, templates, topk, traffic
 from loglens.plans import exports, extracts, ingest, report
 from loglens.sources import output, tables, text
 from loglens.streaming import live
@@ -478,6 +478,16 @@ def status_shift_per_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.status_shift_per_endpoint(records(spark, data_dir))
 
 
+def last_good_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per missing endpoint and outage: when it last worked, how long it answered 404 and when it was back."""
+    return outages.last_good_response(records(spark, data_dir))
+
+
+def failed_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formats of the lines that do not parse, each with its number of lines and an example."""
+    return templates.line_templates(failed_lines(spark, data_dir).select("line"))
+
+
 def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts grouped by traffic behaviour (k-means), to tell crawlers, proxies and people apart."""
     return anomaly.host_behaviour_clusters(records(spark, data_dir))

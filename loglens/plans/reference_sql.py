@@ -7,7 +7,7 @@ have no entry; their tests check properties instead.
 
 from __future__ import annotations
 
-from loglens.operators import anomaly, combined, filters, parse, quality, sessions, topk, traffic
+from loglens.operators import anomaly, combined, filters, outages, parse, quality, sessions, topk, traffic
 from loglens.plans import exports, extracts, ingest, report
 from loglens.streaming import live
 
@@ -80,6 +80,7 @@ REFERENCE_SQL: dict[str, str] = {
     "chronological_log": exports.CHRONOLOGICAL_LOG_SQL,
     "response_code_shares": report.RESPONSE_CODE_SHARES_SQL,
     "traffic_report": report.TRAFFIC_REPORT_SQL,
+    "last_good_response": outages.LAST_GOOD_RESPONSE_SQL,
     "error_spike_detection": anomaly.ERROR_SPIKE_DETECTION_SQL,
     "status_shift_per_endpoint": anomaly.STATUS_SHIFT_PER_ENDPOINT_SQL,
     "streaming_parse_ingest": ingest.STREAMING_PARSE_INGEST_SQL,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from loglens.operators.traffic import (
     RESPONSE_CODE_COUNTS_SQL,
 )
 from loglens.sources import text
+from loglens.sources.output import written
 
 PREVIEW_LINES = 10
 
@@ -50,15 +50,17 @@ def traffic_report(lines: DataFrame) -> DataFrame:
     avg_requests_per_weekday. Columns: section, position, label, value. ``lines``
     needs a ``line`` column only, so plain text logs do as well as landed tables.
 
-    Valid lines are counted per day, host and status right after the parse, and
-    failed ones per text and place. Only these counts are persisted; every section
-    adds them up.
+    The parse is written once, with the text of failed lines only. Valid lines are
+    then counted per day, host and status, and the sections add up these counts.
+    Failed lines stay where they are: each task offers its first ten.
     """
     places = [c for c in ("line", "log_file", "line_no") if c in lines.columns]
-    counts = parse.parse_access_log(lines).groupBy(
+    parsed = written(parse.parse_access_log(lines).select(
         "is_valid", F.col("ts_local").cast("date").alias("date"), "host", "response_code",
         *[F.when(~F.col("is_valid"), F.col(c)).alias(c) for c in places],
-    ).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    ), "report-lines")
+    counts = parsed.groupBy("is_valid", "date", "host", "response_code").agg(F.count(F.lit(1)).alias("_n"))
+    counts = written(counts, "report-counts")
     valid = counts.where("is_valid").withColumn("day", F.dayofmonth("date"))
 
     def per_day(value: Column) -> DataFrame:
@@ -66,8 +68,6 @@ def traffic_report(lines: DataFrame) -> DataFrame:
 
     total = F.sum("_n")
     failed = counts.where("NOT is_valid")
-    first = failed.orderBy(*[F.col(c).asc_nulls_first() for c in places]).limit(PREVIEW_LINES)
-    first = first.select("is_valid", *places, F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(PREVIEW_LINES)))))
     weekdays = valid.groupBy(clf.iso_weekday(F.col("date")).alias("_weekday")).agg(
         F.expr("sum(_n) div count(DISTINCT day)").alias("_value")
     )
@@ -75,7 +75,7 @@ def traffic_report(lines: DataFrame) -> DataFrame:
         _section(counts.agg(F.coalesce(F.sum(F.when(F.col("is_valid"), F.col("_n"))), F.lit(0)).alias("_value")),
                  "parse_summary", F.lit(1), F.lit("valid")),
         _section(failed.agg(F.coalesce(total, F.lit(0)).alias("_value")), "parse_summary", F.lit(2), F.lit("failed")),
-        _section(parse.failed_lines_preview(first, PREVIEW_LINES).withColumn("_value", F.lit(None)),
+        _section(parse.failed_lines_preview(parsed, PREVIEW_LINES).withColumn("_value", F.lit(None)),
                  "failed_lines_preview", F.col("position"), F.col("line")),
         _section(valid.groupBy("response_code").agg(total.alias("_value")), "response_code_counts",
                  F.col("response_code"), F.col("response_code")),

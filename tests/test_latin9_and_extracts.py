@@ -128,6 +128,21 @@ def test_text_log_files_to_text_extracts(spark, tmp_path):
     assert folders == {"one.log": (a + b"\n") * 3, "two.log": b""}
 
 
+def test_text_log_files_cut_by_status(spark, tmp_path):
+    # Made-up Latin-9 logs; the second one has no line to keep.
+    lines = [VALID.format(d, e).replace(" 200 ", f" {code} ").encode("iso-8859-15") for d, e, code in ((2, "\u20ac", 404), (3, "b", 200), (4, "\u017e", 500))]
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "one.log").write_bytes(b"\n".join([*lines, b"junk \xa4", lines[0]]) + b"\n")
+    (logs / "two.log").write_bytes(lines[1] + b"\n")
+    predicate = (F.col("response_code") >= 400) & F.nullif("protocol", F.lit("")).isNotNull()
+    run = extracts.text_log_filter(spark, str(logs), predicate, str(tmp_path / "out"))
+    kept = {f.name.rsplit("%2F", 1)[1]: b"".join(p.read_bytes() for p in sorted(f.glob("part-*"))) for f in (tmp_path / "out/lines").glob("log_file=*")}
+    assert kept == {"one.log": b"".join(x + b"\n" for x in (lines[0], lines[2], lines[0])), "two.log": b""}
+    counters = {r["log_file"].rsplit("/", 1)[1]: tuple(r)[1:] for r in run.by_file.collect()}
+    assert counters == {"one.log": (4, 1, 1, 3), "two.log": (1, 0, 1, 0)}
+
+
 def test_report_of_text_log_files(spark, tmp_path):
     (tmp_path / "log").write_text("\n".join([VALID.format(2, "a")] * 3 + ["", "junk", ""] + ["junk"]))
     rows = [tuple(r) for r in report.text_log_report(spark, str(tmp_path)).collect()]

@@ -14,7 +14,7 @@ FAST = [
     "filter_audit", "window_extract_audit", "log_file_completeness", "repeated_lines", "records_upsert",
     "incremental_log_ingest", "traffic_report", "error_spike_detection", "streaming_requests_per_hour",
     "records_traffic_summary", "dedupe_reshipped_lines", "late_lines", "time_range_extract", "filtered_extract",
-    "scan_log_lines_latin9", "write_log_lines", "sessions_per_host", "server_traffic_per_date",
+    "scan_log_lines_latin9", "write_log_lines", "sessions_per_host", "server_traffic_per_date", "last_good_response",
 ]
 
 
