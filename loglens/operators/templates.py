@@ -24,15 +24,15 @@ ANY = "<*>"
 
 
 def choose_leaders(outlines: list[list[str | None]], most: int, complete: bool) -> list[list[str | None]]:
-    """Outlines that agree with no earlier one in half of their tokens.
+    """Outlines that share less than half of their tokens with every earlier one.
 
     If there are more than ``most``, or the outlines aren't ``complete``, the last one
     is open to any line.
     """
     leaders: list[list[str | None]] = []
     for outline in outlines:
-        alike = (sum(a is not None and a == b for a, b in zip(outline, leader)) * 2 >= len(outline) for leader in leaders)
-        if not any(alike):
+        known = sum(a is not None for a in outline)
+        if not any(sum(a is not None and a == b for a, b in zip(outline, leader)) * 2 >= known for leader in leaders):
             leaders.append(outline)
             if len(leaders) > most:
                 break
@@ -42,15 +42,15 @@ def choose_leaders(outlines: list[list[str | None]], most: int, complete: bool)
 
 
 def _best_leader(tokens: Column, leaders: Column) -> Column:
-    """The number (from 1) of the leader that agrees with most tokens.
+    """The number (from 1) of the leader that has most tokens in common with the line.
 
-    A leader agrees if half of the tokens are the same, or all that it has.
+    Leaders come first of whose tokens the line has half.
     """
 
     def agreement(leader: Column) -> Column:
         same = F.size(F.filter(F.zip_with(tokens, leader, lambda a, b: a == b), lambda equal: equal))
         wanted = F.size(F.filter(leader, lambda token: token.isNotNull()))
-        return F.when((same * 2 >= F.size(tokens)) | (same == wanted), same).otherwise(-1)
+        return F.when(same * 2 >= wanted, same).otherwise(same - F.size(tokens) - 1)
 
     scores = F.transform(leaders, agreement)
     return F.array_position(scores, F.array_max(scores))
