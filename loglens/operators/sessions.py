@@ -15,7 +15,7 @@ not scale. The work is split by hour instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.parse import VALID_RECORDS_SQL
@@ -24,11 +24,18 @@ GAP_SECONDS = 30 * 60
 CHUNK_SECONDS = 3600
 
 
-def host_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """One row per visit: host, session_start, session_end, requests, duration_seconds."""
+def chunk_of(us: Column) -> Column:
+    """The number of the hour that an instant (in microseconds) lies in."""
+    return F.floor(us / (CHUNK_SECONDS * 1_000_000))
+
+
+def visit_segments(records: DataFrame, gap_us: int) -> DataFrame:
+    """The parts of visits in each hour: ``host, _chunk, _start, _end, _n`` and the visit's number, ``_session``.
+
+    A visit ends where no request follows within ``gap_us`` microseconds.
+    """
     rows = records.groupBy("host", F.unix_micros("ts").alias("_us")).agg(F.count(F.lit(1)).alias("_requests"))
-    rows = rows.withColumn("_chunk", F.floor(F.col("_us") / (CHUNK_SECONDS * 1_000_000)))
-    gap_us = gap_seconds * 1_000_000
+    rows = rows.withColumn("_chunk", chunk_of(F.col("_us")))
 
     in_chunk = Window.partitionBy("host", "_chunk").orderBy("_us")
     cut = F.coalesce(F.col("_us") - F.lag("_us").over(in_chunk) > gap_us, F.lit(True))
@@ -41,8 +48,12 @@ def host_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
     per_host = Window.partitionBy("host").orderBy("_start", "_chunk", "_seg")
     new_session = F.coalesce(F.col("_start") - F.lag("_end").over(per_host) > gap_us, F.lit(True))
     segments = segments.withColumn("_new", new_session.cast("int"))
-    segments = segments.withColumn("_session", F.sum("_new").over(per_host.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = segments.groupBy("host", "_session").agg(
+    return segments.withColumn("_session", F.sum("_new").over(per_host.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def host_sessions(records: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """One row per visit: host, session_start, session_end, requests, duration_seconds."""
+    sessions = visit_segments(records, gap_seconds * 1_000_000).groupBy("host", "_session").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), F.sum("_n").cast("long").alias("requests")
     )
     return sessions.select(

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import anomaly, combined, filters, host_kinds as kinds, outages, parse, quality, sessions, sketches, templates, topk, traffic
+from loglens.operators import anomaly, combined, filters, host_kinds as kinds, outages, parse, paths, quality, sessions, sketches, templates, topk, traffic
 from loglens.plans import exports, extracts, ingest, report
 from loglens.sources import output, tables, text
 from loglens.streaming import live
@@ -488,6 +488,12 @@ def failed_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return templates.line_templates(failed_lines(spark, data_dir).select("line"))
 
 
+def navigation_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths that visitors of the edge servers often take, page after page."""
+    lines = quality.dedupe_reshipped_lines(tables.read_edge_lines(spark, data_dir))
+    return paths.navigation_paths(parse.valid_records(parse.parse_access_log(lines)))
+
+
 def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts grouped by traffic behaviour (k-means), to tell crawlers, proxies and people apart."""
     return anomaly.host_behaviour_clusters(records(spark, data_dir))
