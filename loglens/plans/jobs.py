@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loglens.operators import anomaly, combined, filters, host_kinds as kinds, outages, parse, paths, quality, sessions, sketches, templates, topk, traffic
 from loglens.plans import exports, extracts, ingest, report
 from loglens.sources import output, tables, text
-from loglens.streaming import live
+from loglens.streaming import live, missing
 
 # Defaults of the parameterised jobs.
 PROXY_HOST = "cache-gw.proxy.example.net"
@@ -537,6 +537,13 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.landed_line_stream(spark, tables.table_path(data_dir, "access_lines")[:-1] + "[t]")
 
 
+def live_missing_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live alerts for rotated files of which lines are still missing an hour later."""
+    out = output.job_folder(spark, "live_missing_lines", data_dir, out_dir)
+    manifest = missing.manifest_stream(spark, tables.table_path(data_dir, "log_files")[:-1] + "[t]")
+    return missing.live_missing_lines(_landed(spark, data_dir), manifest, out)
+
+
 def streaming_parse_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuous parse of landed lines into records and quarantine sinks."""
     out = output.job_folder(spark, "streaming_parse_ingest", data_dir, out_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from loglens.operators import anomaly, combined, filters, outages, parse, quality, sessions, topk, traffic
 from loglens.plans import exports, extracts, ingest, report
-from loglens.streaming import live
+from loglens.streaming import live, missing
 
 REFERENCE_SQL: dict[str, str] = {
     "scan_log_lines": parse.SCAN_LOG_LINES_SQL,
@@ -83,6 +83,7 @@ REFERENCE_SQL: dict[str, str] = {
     "last_good_response": outages.LAST_GOOD_RESPONSE_SQL,
     "error_spike_detection": anomaly.ERROR_SPIKE_DETECTION_SQL,
     "status_shift_per_endpoint": anomaly.STATUS_SHIFT_PER_ENDPOINT_SQL,
+    "live_missing_lines": missing.LIVE_MISSING_LINES_SQL,
     "streaming_parse_ingest": ingest.STREAMING_PARSE_INGEST_SQL,
     "streaming_requests_per_hour": live.STREAMING_REQUESTS_PER_HOUR_SQL,
     "streaming_not_found_alerts": live.STREAMING_NOT_FOUND_ALERTS_SQL,

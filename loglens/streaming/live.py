@@ -43,17 +43,19 @@ def on_time(records: DataFrame, max_delay_us: int = SIX_HOURS_US) -> DataFrame:
     return records.where(delay <= F.lit(max_delay_us))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write the rows of a micro-batch, replacing what an earlier try of it has left."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *partitions)
         .parquet(path)
     )
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str) -> None:
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str) -> None:
+    """Give all available input of a stream to ``handler``, batch by batch, and stop."""
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
@@ -76,7 +78,7 @@ def run_update_aggregate(agg: DataFrame, keys: list[str], out_path: str) -> Data
     """Run a streaming aggregate to the end of the available input; return its final table."""
     spark = agg.sparkSession
     updates_path = os.path.join(out_path, "updates")
-    _run(agg, lambda df, bid: _write_batch(df, updates_path, bid), os.path.join(out_path, "_checkpoint"), "update")
+    run_batches(agg, lambda df, bid: write_batch(df, updates_path, bid), os.path.join(out_path, "_checkpoint"), "update")
     return latest_values(spark.read.parquet(updates_path), keys)
 
 
@@ -96,17 +98,17 @@ def streaming_parse_ingest(lines: DataFrame, out_path: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parse.parse_access_log(batch).persist()
         try:
-            _write_batch(
+            write_batch(
                 parse.valid_records(parsed).select("log_file", "line_no", "received_at", *parse.RECORD_COLUMNS),
                 records_path,
                 batch_id,
             )
-            _write_batch(parse.failed_lines(parsed, ["log_file", "line_no", "received_at", "line"]),
+            write_batch(parse.failed_lines(parsed, ["log_file", "line_no", "received_at", "line"]),
                          quarantine_path, batch_id)
         finally:
             parsed.unpersist()
 
-    _run(lines, handle, os.path.join(out_path, "_checkpoint"), "append")
+    run_batches(lines, handle, os.path.join(out_path, "_checkpoint"), "append")
     return spark.read.parquet(records_path).drop("batch_id")
 
 
