@@ -7,7 +7,7 @@ memory does not grow with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.traffic import local_date
@@ -15,6 +15,8 @@ from loglens.operators.traffic import local_date
 # Relative standard deviation of the HyperLogLog++ sketches; 1% keeps the
 # estimate well inside a 5% error bound.
 HOSTS_RSD = 0.01
+# log2 of the buckets of stored sketches: a standard error below 1%.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most 1 / accuracy of the row count.
 PERCENTILE_ACCURACY = 10_000
 # Counters of the frequent-items sketch behind the heavy-hitter endpoints.
@@ -33,6 +35,32 @@ def approx_unique_hosts_per_date(records: DataFrame, rsd: float = HOSTS_RSD) ->
     )
 
 
+def write_host_sketches(records: DataFrame, path: str) -> None:
+    """Store one mergeable sketch of distinct hosts per local date (at most 16 KB each)."""
+    daily = records.groupBy(local_date().alias("date")).agg(F.hll_sketch_agg("host", SKETCH_BITS).alias("hosts"))
+    daily.write.mode("overwrite").parquet(path)
+
+
+def read_host_sketches(spark: SparkSession, path: str) -> DataFrame:
+    """``date, hosts`` as stored by ``write_host_sketches``."""
+    return spark.read.schema("date date, hosts binary").parquet(path)
+
+
+def trailing_ranges(sketches: DataFrame, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """For every stored date, the ranges of so many dates that end on it."""
+    days = F.explode(F.array(*[F.lit(n) for n in lengths])).alias("days")
+    return sketches.select("date", days).select(F.date_sub("date", F.col("days") - 1).alias("start_date"), F.col("date").alias("end_date"))
+
+
+def hosts_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``start_date, end_date, hosts_estimate`` of each different range, both ends included; 0 without records."""
+    ranges = ranges.select("start_date", "end_date").distinct()
+    dates = ranges.where("start_date <= end_date").withColumn("date", F.explode(F.sequence("start_date", "end_date")))
+    merged = dates.join(sketches, "date").groupBy("start_date", "end_date").agg(F.hll_union_agg("hosts").alias("hosts"))
+    estimate = F.coalesce(F.hll_sketch_estimate("hosts"), F.lit(0)).cast("double")
+    return ranges.join(merged, ["start_date", "end_date"], "left").select("start_date", "end_date", estimate.alias("hosts_estimate"))
+
+
 def content_size_percentiles(records: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
     """One row: approximate 50th, 90th and 99th percentile of content_size (values of the data)."""
     q = F.percentile_approx("content_size", [0.5, 0.9, 0.99], accuracy)

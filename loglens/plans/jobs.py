@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.operators import anomaly, combined, filters, host_kinds as kinds, outages, parse, paths, quality, sessions, sketches, templates, topk, traffic
+from loglens.operators import anomaly, combined, filters, host_kinds as kinds, links, outages, parse, paths, quality, sections, sessions, sketches, templates, topk, traffic
 from loglens.plans import exports, extracts, ingest, report
 from loglens.sources import output, tables, text
 from loglens.streaming import live, missing
@@ -25,6 +25,7 @@ RANGE_END = "08/Mar/2026:00:00:00 -0500"
 LEGACY_RANGE_START = "01/Mar/2026:00:00:00 +0100"
 LEGACY_RANGE_END = "08/Mar/2026:00:00:00 +0100"
 EXTRACT_CODES = (404, 500)
+SITE = "https://shop.example"
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,6 +469,30 @@ def approx_top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_endpoints(records(spark, data_dir))
 
 
+def hosts_in_any_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated distinct hosts of the 7 and the 30 dates up to each date.
+
+    The sketches behind them are stored, so later calls for the same lines don't read
+    these again; ``sketches.hosts_in_ranges`` answers any other range from them.
+    """
+    out = output.job_folder(spark, "hosts_in_any_range", tables.fingerprint(spark, data_dir, ["access_lines"]), out_dir)
+    if not output.is_complete(spark, out):
+        sketches.write_host_sketches(records(spark, data_dir), out)
+    stored = sketches.read_host_sketches(spark, out)
+    return sketches.hosts_in_ranges(stored, sketches.trailing_ranges(stored))
+
+
+def busy_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sections of the site with at least 1% of all requests of their own, at any depth."""
+    return sections.busy_sections(records(spark, data_dir))
+
+
+def page_importance(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
+    """The pages of the site, ranked by the links between them that referrers show."""
+    lines = tables.scan_log_lines(spark, data_dir).where(F.col("line").endswith('"'))
+    return links.page_importance(links.site_links(combined.parse_combined_log(lines), site))
+
+
 def error_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC hours whose 404 count jumps far above the previous day's hourly level."""
     return anomaly.error_spike_detection(records(spark, data_dir))

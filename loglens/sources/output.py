@@ -49,6 +49,12 @@ def job_folder(spark: SparkSession, job: str, input_key: str = "", out_dir: str
     return folder
 
 
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether Spark has written the table to its end at least once."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(table, "_SUCCESS"))
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 

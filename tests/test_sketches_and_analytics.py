@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loglens.operators import anomaly, parse, sketches, traffic
@@ -158,6 +160,37 @@ def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, sf01):
     assert mae < 0.75 * mae_flat
 
 
+@pytest.mark.parametrize("days", [30, 1095])
+def test_forecast_starts_after_the_last_request(spark, days):
+    """Made-up steady traffic, also over three years, and a server with a wrong clock."""
+    from loglens.operators import anomaly
+
+    end = dt.datetime(2026, 11, 13, 21)
+    steady = spark.range(days * 24).selectExpr(f"TIMESTAMP '{end}' - make_interval(0, 0, 0, 0, id) AS ts")
+    stray = spark.range(20).selectExpr("TIMESTAMP '2027-03-01' + make_interval(0, 0, 0, id) AS ts")
+    found = anomaly.request_volume_forecast(steady.union(stray)).agg({"hour_start": "min"}).first()[0]
+    assert found == end + dt.timedelta(hours=1)
+
+
+def test_hosts_in_any_range(spark, sf01, scratch):
+    from loglens.operators import sketches
+    from loglens.operators.traffic import local_date
+    from loglens.plans import jobs
+
+    found = {(r["start_date"], r["end_date"]): r["hosts_estimate"] for r in jobs.hosts_in_any_range(spark, sf01, scratch).collect()}
+    hosts = {tuple(r) for r in jobs.records(spark, sf01).select(local_date(), "host").distinct().collect()}
+    days = {d for d, _ in hosts}
+    assert set(found) == {(d - dt.timedelta(days=n - 1), d) for d in days for n in (7, 30)}
+    for (start, end), estimate in found.items():
+        exact = len({h for d, h in hosts if start <= d <= end})
+        assert abs(estimate - exact) <= 0.05 * exact
+    day = dt.date(2026, 3, 3)
+    odd = spark.createDataFrame([(day, day), (day, day), (dt.date(1999, 1, 1), dt.date(1999, 1, 2)), (day, dt.date(2026, 3, 1))], "start_date date, end_date date")
+    stored = sketches.read_host_sketches(spark, scratch)
+    rows = {tuple(r)[:2]: r["hosts_estimate"] for r in sketches.hosts_in_ranges(stored, odd).collect()}
+    assert len(rows) == 3 and rows.pop((day, day)) > 0 and set(rows.values()) == {0.0}
+
+
 def test_forecast_ignores_a_wrong_clock(spark, sf01):
     from loglens.operators import anomaly
     from loglens.plans import jobs
