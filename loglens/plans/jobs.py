@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import anomaly, combined, filters, host_kinds as kinds, links, outages, parse, paths, quality, sections, sessions, sketches, templates, topk, traffic
-from loglens.plans import exports, extracts, ingest, report
+from loglens.plans import exports, extracts, ingest, refresh, report
 from loglens.sources import output, tables, text
 from loglens.streaming import live, missing
 
@@ -405,6 +405,12 @@ def records_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return ingest.records_upsert(tables.read_access_records(spark, data_dir), tables.scan_log_lines(spark, data_dir), out)
 
 
+def daily_counts_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily traffic figures, brought up to date with what has landed since the last run."""
+    out = output.job_folder(spark, "daily_counts_refresh", data_dir, out_dir)
+    return refresh.daily_counts_refresh(tables.scan_log_lines(spark, data_dir), out)
+
+
 def records_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traffic of the archived typed records."""
     return traffic.records_traffic_summary(tables.read_access_records(spark, data_dir))

@@ -8,7 +8,7 @@ have no entry; their tests check properties instead.
 from __future__ import annotations
 
 from loglens.operators import anomaly, combined, filters, outages, parse, quality, sessions, topk, traffic
-from loglens.plans import exports, extracts, ingest, report
+from loglens.plans import exports, extracts, ingest, refresh, report
 from loglens.streaming import live, missing
 
 REFERENCE_SQL: dict[str, str] = {
@@ -75,6 +75,7 @@ REFERENCE_SQL: dict[str, str] = {
     "records_partitioned_write": ingest.RECORDS_PARTITIONED_WRITE_SQL,
     "incremental_log_ingest": ingest.INCREMENTAL_LOG_INGEST_SQL,
     "records_upsert": ingest.RECORDS_UPSERT_SQL,
+    "daily_counts_refresh": refresh.DAILY_COUNTS_REFRESH_SQL,
     "combined_log_ingest": combined.COMBINED_LOG_INGEST_SQL,
     "broken_links": combined.BROKEN_LINKS_SQL,
     "chronological_log": exports.CHRONOLOGICAL_LOG_SQL,

@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+import oracle
 from loglens.operators import parse
-from loglens.plans import ingest
+from loglens.plans import ingest, refresh
 from loglens.sources import tables
 from loglens.streaming import live
 
@@ -126,3 +127,11 @@ def test_traffic_queries_run_on_the_written_records(spark, sf001, scratch):
         assert _rows(f(stored), cols) == _rows(f(fresh), cols)
     plan = traffic.unique_hosts(stored)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<host:string>" in plan
+
+
+def test_daily_counts_after_a_stop_and_a_repeated_batch(spark, sf001, scratch):
+    lines, out = tables.scan_log_lines(spark, sf001), os.path.join(scratch, "counts")
+    part = refresh.daily_counts_refresh(lines, out, most_batches=3).agg(F.sum("requests")).first()[0]
+    refresh.refresh_files(lines.where("received_at < TIMESTAMP '2026-02-25'"), out)
+    assert refresh.daily_counts_refresh(lines, out, most_batches=0).agg(F.sum("requests")).first()[0] == part > 0
+    oracle.assert_same(refresh.daily_counts_refresh(lines, out), oracle.duck(sf001), refresh.DAILY_COUNTS_REFRESH_SQL)
