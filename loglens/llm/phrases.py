@@ -8,7 +8,7 @@ longer ones around them may be too. All pairs of frequent words have been counte
 by then, so one more pass over the phrases made of frequent pairs leaves none out.
 
 The border is large and hardly ever frequent, so its phrases are counted under
-64-bit keys; those that reach the limit are counted again by name. Tasks know the
+short keys; those that reach the limit are counted again by name. Tasks know the
 proposals as a Bloom filter of bounded size. What keys or filter confuse is
 merely counted once more; only exact counts decide.
 """
@@ -76,11 +76,14 @@ def cut(text: bytes, most: int) -> Iterator[bytes]:
 
 
 def _keys(lang: str, words: list[np.ndarray]) -> np.ndarray:
-    """64-bit keys of phrases, from the hashes of their first words, their second ones and so on."""
+    """48-bit keys of phrases, from the hashes of their first words, their second ones and so on.
+
+    Short keys make small shuffles; what they confuse is counted by name later.
+    """
     key = np.full(len(words[0]), xxhash.xxh64_intdigest(lang), np.uint64)
     for hashes in words:
         key = (key ^ (key >> np.uint64(29))) * _FACTOR + hashes
-    return key
+    return key >> np.uint64(16)
 
 
 def _hashes(words: pa.Array) -> np.ndarray:
@@ -185,7 +188,8 @@ def word_counts(texts: DataFrame, least: int) -> DataFrame:
             yield _rows(lang, pa.nulls(1), None, [pc.sum(n).as_py() or 0])
 
     found = _summed(texts.mapInArrow(count, _COUNTS), least)
-    return found.where("phrase IS NULL").unionByName(found.mapInArrow(with_keys, _COUNTS))
+    # As a table, so that no later task needs two Python workers at once.
+    return written(found.where("phrase IS NULL").unionByName(found.mapInArrow(with_keys, _COUNTS)), "phrases")
 
 
 def _filter_of(phrases: DataFrame, bits: int, others: BloomFilter | None = None) -> BloomFilter:
