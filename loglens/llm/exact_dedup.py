@@ -1,9 +1,10 @@
 """Exact deduplication by sorting the contents.
 
-Spark samples splitters over the texts and range-partitions by them; each
-partition then sorts its texts (spilling to disk when needed), so equal texts
-become neighbours, and one pass over the sorted rows compares each text in full
-with the one before it. All work is built-in Spark expressions.
+Spark samples splitters and range-partitions by them; each partition then sorts
+its texts (spilling to disk when needed), so equal texts become neighbours, and
+one pass over the sorted rows compares each text in full with the one before it.
+Splitters hold the start of a text and its hash, so samples stay small however
+long the texts are. All work is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from loglens.sources.output import written
 
 #: A text held by more than one row in this many is sorted in as many runs.
 _RUNS = 1000
+#: Characters of a text by which partitions are told apart before its hash.
+_START = 16
 
 
 def exact_duplicates(
@@ -44,13 +47,15 @@ def exact_duplicates(
     dealt = rows.join(F.broadcast(common), "hash", "left").select(
         "id",
         "text",
+        "hash",
+        F.substring("text", 1, _START).alias("start"),
         F.col("common").isNotNull().alias("common"),
         F.when(F.col("common"), F.pmod(F.xxhash64("id"), F.lit(_RUNS))).otherwise(F.lit(0)).alias("run"),
     )
-    run = Window.partitionBy("text", "run")
+    run = Window.partitionBy("start", "hash", "run", "text")
     order = F.col("id").desc() if largest else F.col("id")
     compared = written(
-        dealt.repartitionByRange("text", "run").select(
+        dealt.repartitionByRange("start", "hash", "run").select(
             "id",
             "common",
             F.sha2("text", 256).alias("text_sha256"),
