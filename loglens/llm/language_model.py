@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,31 +34,35 @@ BLOCK_BYTES = 8 * 2**20
 _END = b"\n"  # no word holds white space
 _VECTOR = 24
 _NOISE = 8  # for each example, of groups and of words
-_BATCH = 1024
-_LEAST_STEPS = 100  # in each pass, for each chunk of texts
+_TEAM = 32  # examples that share their noise, at most
+_BATCH = 4096
+_LEAST_STEPS = 25  # in each pass, for each chunk of texts
 _CHUNK = 2**23
 _PART = 2**17  # tokens scored at once
+_CACHED = 2**11  # of them, those whose scores the processor's cache holds
 _SLICE = 2**15  # parameters of the tasks' models that are averaged together
 
 
-def tokens(text: str) -> list[bytes]:
-    """Words between ASCII white space with A-Z lower-cased, then the end."""
-    return [*text.encode("utf-8", "surrogatepass").lower().split(), _END]
-
-
-def _hashes(words: Iterable[bytes]) -> np.ndarray:
+def _hashes(words: Iterable[bytes | str]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
 
 
-def _encoded(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens' hashes, each token's place among them, and the texts' numbers of tokens."""
-    flat, sizes = [], []
-    for text in texts:
-        found = tokens(text)
-        flat += found
-        sizes.append(len(found))
-    encoded = pa.array(flat, pa.binary()).dictionary_encode()
-    return _hashes(encoded.dictionary.to_pylist()), encoded.indices.to_numpy().astype(np.int64), np.array(sizes, np.int64)
+def _encoded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens' hashes, each token's place among them, and the texts' numbers of tokens.
+
+    Tokens are the words between ASCII white space with A-Z lower-cased, then the end.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    found, text = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    # White space at either end of a text leaves an empty word.
+    full = pc.greater(pc.binary_length(found), 0)
+    words = found.filter(full).dictionary_encode()
+    sizes = np.bincount(text[full.to_numpy(zero_copy_only=False)], minlength=len(texts)) + 1
+    place = np.zeros(sizes.sum(), np.int64)
+    inner = np.ones(len(place), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    place[inner] = words.indices.to_numpy() + 1
+    return np.concatenate([_hashes([_END]), _hashes(words.dictionary.to_numpy(zero_copy_only=False))]), place, sizes
 
 
 @dataclass
@@ -113,13 +118,15 @@ class LogBilinear:
 
     def predicted(self, contexts: np.ndarray) -> np.ndarray:
         far, near = np.divmod(contexts, len(self.bias))
-        return self.inputs[far] @ self.places[0] + self.inputs[near] @ self.places[1]
+        return self.inputs.take(far, 0) @ self.places[0] + self.inputs.take(near, 0) @ self.places[1]
 
     def log10(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Normalised log10 probabilities of the words, each in its context."""
         found, size = np.zeros(len(words)), self._group_size(len(self.bias))
+        inputs = [self.inputs @ place for place in self.places]
         for a in range(0, len(words), _PART):
-            word, vector = words[a : a + _PART], self.predicted(contexts[a : a + _PART])
+            word, far, near = words[a : a + _PART], *np.divmod(contexts[a : a + _PART], len(self.bias))
+            vector = inputs[0].take(far, 0) + inputs[1].take(near, 0)
             group = self.group(word)
             shares = _log_shares(vector, self.groups, self.group_bias, group)
             order = np.argsort(group, kind="stable")
@@ -151,69 +158,99 @@ class LogBilinear:
         squares = [np.full_like(p, 1e-6) for p in self.parameters]
         for _ in range(max(_LEAST_STEPS, math.ceil(len(words) / (_BATCH * passes)))):
             at = draw.integers(0, len(words), _BATCH)
+            at = at[np.argsort(group_of[words[at]])]
             word, far, near = words[at], *np.divmod(contexts[at], len(self.bias))
             vector, group = self.predicted(contexts[at]), group_of[word]
-            slope = np.zeros_like(vector)
-            false = np.searchsorted(group_ends, draw.random((_BATCH, _NOISE)) * group_ends[-1], "right")
-            rows = np.column_stack([group, np.minimum(false, len(in_group) - 1)])
-            slope += _contrasted(vector, rows, self.groups, self.group_bias, group_noise, squares[2:4], rate)
-            inner = np.flatnonzero(word)
-            if len(inner):
-                group = group[inner, None]
-                false = np.searchsorted(ends, group_ends[group] - draw.random((len(inner), _NOISE)) * in_group[group], "right")
-                rows = np.column_stack([word[inner], np.minimum(false, last[group])])
-                slope[inner] += _contrasted(vector[inner], rows, self.outputs, self.bias, noise, squares[4:], rate)
-            places = np.stack([self.inputs[far].T @ slope, self.inputs[near].T @ slope]) / _BATCH
+            team, seat = _teams(np.zeros_like(group))
+            false = np.searchsorted(group_ends, draw.random((team[-1] + 1, _NOISE)) * group_ends[-1], "right")
+            false = np.minimum(false, len(in_group) - 1)
+            slope = _contrasted(vector, group, team, seat, false, self.groups, self.group_bias, group_noise, squares[2:4], rate)
+            inner = np.searchsorted(group, 1)
+            if inner < len(group):
+                team, seat = _teams(group[inner:])
+                own = group[inner:][seat == 0, None]
+                false = np.searchsorted(ends, group_ends[own] - draw.random((len(own), _NOISE)) * in_group[own], "right")
+                false = np.minimum(false, last[own])
+                slope[inner:] += _contrasted(vector[inner:], word[inner:], team, seat, false, self.outputs, self.bias, noise, squares[4:], rate)
+            places = np.stack([self.inputs.take(far, 0).T @ slope, self.inputs.take(near, 0).T @ slope]) / _BATCH
             inputs = np.concatenate([slope @ self.places[0].T, slope @ self.places[1].T])
-            _descend(self.inputs, squares[0], np.concatenate([far, near]), inputs, rate)
+            _descend([self.inputs], squares[:1], np.concatenate([far, near]), [inputs], rate)
             squares[1] += places**2
             self.places -= rate * places / np.sqrt(squares[1])
 
 
 def _log_shares(vectors: np.ndarray, outputs: np.ndarray, bias: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The logarithm of the right output's share among all, for each vector."""
-    scores = vectors @ outputs.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[np.arange(len(right)), right].astype(np.float64)
-    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    shares = np.empty(len(right))
+    for a in range(0, len(right), _CACHED):
+        # One column per vector, as sums over columns are the faster ones.
+        scores = outputs @ vectors[a : a + _CACHED].T + bias[:, None]
+        scores -= scores.max(axis=0)
+        own = scores[right[a : a + _CACHED], np.arange(scores.shape[1])].astype(np.float64)
+        shares[a : a + _CACHED] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
+    return shares
+
+
+def _teams(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Examples in order of group, dealt into teams of one group each: their teams and seats."""
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    place = np.arange(len(groups)) - np.repeat(starts, np.diff(starts, append=len(groups)))
+    seat = place % _TEAM
+    return np.cumsum(seat == 0) - 1, seat
 
 
 def _contrasted(
-    vector: np.ndarray, rows: np.ndarray, outputs: np.ndarray, bias: np.ndarray, log_noise: np.ndarray,
-    squares: list[np.ndarray], rate: float,
+    vector: np.ndarray, right: np.ndarray, team: np.ndarray, seat: np.ndarray, false: np.ndarray,
+    outputs: np.ndarray, bias: np.ndarray, log_noise: np.ndarray, squares: list[np.ndarray], rate: float,
 ) -> np.ndarray:
-    """Tell each first row from the noise after it; returns the slope for the vectors."""
-    found = outputs[rows]
-    logits = (found @ vector[:, :, None])[:, :, 0] + bias[rows] - log_noise[rows]
-    off = 1 / (1 + np.exp(-logits))
-    off[:, 0] -= 1
-    slope = (off[:, None] @ found)[:, 0]
-    _descend(outputs, squares[0], rows.ravel(), (off[:, :, None] * vector[:, None]).reshape(-1, vector.shape[1]), rate)
-    _descend(bias[:, None], squares[1][:, None], rows.ravel(), off.reshape(-1, 1), rate)
+    """Tell each example's right output from the noise of its team; returns the slope for the vectors.
+
+    A team shares its noise, so matrix products do the work of many look-ups.
+    """
+    seats = np.zeros((len(false), _TEAM, vector.shape[1]), np.float32)
+    seats[team, seat] = vector
+    taken = np.zeros((len(false), _TEAM, 1), np.float32)
+    taken[team, seat] = 1
+    offset, noise, own = bias - log_noise, outputs.take(false, 0), outputs.take(right, 0)
+    off = taken / (1 + np.exp(-(seats @ noise.transpose(0, 2, 1) + offset[false][:, None])))
+    miss = (1 / (1 + np.exp(-(np.einsum("ij,ij->i", own, vector) + offset[right]))) - 1)[:, None]
+    slope = (off @ noise)[team, seat] + miss * own
+    rows = np.concatenate([right, false.ravel()])
+    pulls = np.concatenate([miss * vector, (off.transpose(0, 2, 1) @ seats).reshape(-1, vector.shape[1])])
+    shifts = np.concatenate([miss, off.sum(axis=1).reshape(-1, 1)])
+    _descend([outputs, bias[:, None]], [squares[0], squares[1][:, None]], rows, [pulls, shifts], rate)
     return slope
 
 
-def _descend(values: np.ndarray, squares: np.ndarray, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
-    """One step of adaptive gradient descent for the rows that have slopes."""
+def _descend(tables: list[np.ndarray], squares: list[np.ndarray], rows: np.ndarray, slopes: list[np.ndarray], rate: float) -> None:
+    """One step of adaptive gradient descent for the rows that have slopes, in each table."""
     order = np.argsort(rows)
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    touched, step = rows[order[starts]], np.add.reduceat(slopes[order], starts) / _BATCH
-    squares[touched] += step**2
-    values[touched] -= rate * step / np.sqrt(squares[touched])
-
-
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[str]]:
-    """Texts in lists of a few megabytes."""
+    ranked, new = rows.take(order), np.ones(len(rows), bool)
+    np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
+    touched, place = ranked[new], np.empty(len(rows), np.int64)
+    place[order] = np.cumsum(new) - 1
+    for table, square, slope in zip(tables, squares, slopes):
+        width = table.shape[1]
+        cells = (place[:, None] * width + np.arange(width)).ravel()
+        step = (np.bincount(cells, slope.ravel()) / _BATCH).astype(np.float32).reshape(-1, width)
+        total = square.take(touched, 0) + step * step
+        square[touched] = total
+        table[touched] = table.take(touched, 0) - np.float32(rate) * step / np.sqrt(total)
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """Texts in arrays of a few megabytes."""
     texts, size = [], 0
     for batch in batches:
-        for text in batch["text"]:
-            texts.append(text.as_py())
-            size += len(texts[-1])
-            if size > _CHUNK:
-                yield texts
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        for part in blocks.slices(sizes, _CHUNK):
+            texts.append(batch["text"][part])
+            size += sizes[part].sum()
+            if size > _CHUNK // 2:
+                yield pa.concat_arrays(texts)
                 texts, size = [], 0
     if texts:
-        yield texts
+        yield pa.concat_arrays(texts)
 
 
 def _frequent_words(texts: DataFrame, most: int | None) -> np.ndarray:
@@ -274,7 +311,7 @@ def train(docs: DataFrame, frequent_words: int | None = None, passes: int = 4, t
             for words in (row.values.to_numpy().astype(np.int64) for batch in batches for row in batch["words"]):
                 start = sent.value
                 own = LogBilinear(start.known, start.numbers, *(p.copy() for p in start.parameters))
-                own.learn(words, 0.05 / (1 + step), step, passes)
+                own.learn(words, 0.15 / (1 + step), step, passes)
                 total = total + np.concatenate([p.ravel() for p in own.parameters]).astype(np.float64) * len(words)
                 weight += len(words)
             if weight:
@@ -310,7 +347,7 @@ def score_texts(
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(block: pa.Table) -> pa.Table:
-        hashes, place, sizes = _encoded(block["text"].to_pylist())
+        hashes, place, sizes = _encoded(block["text"].combine_chunks())
         used = np.repeat(block["training"].to_numpy(), sizes)
         counts = np.bincount(place[used], minlength=len(hashes))
         order = np.argsort(hashes)
@@ -323,7 +360,7 @@ def score_texts(
         return pa.table([pa.array([int(f)]) for f in figures], names=["n", "v", "n_other", "v_other"])
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
-        hashes, place, sizes = _encoded(block["text"].to_pylist())
+        hashes, place, sizes = _encoded(block["text"].combine_chunks())
         counts = blocks.looked_up(hashes, *blocks.received(answered))
         known = sent.value.words(hashes)[place]
         share, text = np.log10(counts + 1.0), np.repeat(np.arange(len(sizes)), sizes)
