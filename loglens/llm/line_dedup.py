@@ -2,8 +2,9 @@
 
 One pass over the lines fills two Bloom filters: the first takes every hash that
 is seen, the second those seen before. Only lines that the second one knows can
-be repeats, so only those are shuffled to confirm them and to find their first
-document; all other lines never leave their task.
+be repeats, so only those are compared to confirm them and to find their first
+document. A join then brings each text and its repeated lines together, which
+shuffles every text once.
 """
 
 from __future__ import annotations
