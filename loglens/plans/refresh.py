@@ -1,8 +1,9 @@
 """Daily traffic figures that stay current while lines land and files land again.
 
-The figures are kept by file: who asked for how much on which date. Lines that land
-replace earlier ones at the same position, so only the files that they belong to
-are counted anew, from the stored positions of these files; all others keep their
+The figures are kept by group of files: who asked for how much on which date. A
+group holds the files whose first lines landed on the same day. Lines that land
+replace earlier ones at the same position, so only the groups that they belong to
+are counted anew, from the stored positions of these groups; all others keep their
 counts. A batch is marked as done at its end, and running one twice changes nothing.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators import parse
@@ -19,39 +20,58 @@ from loglens.plans.ingest import read_or_empty
 from loglens.sources.output import written
 
 DAY_SECONDS = 86_400
-BLOCK_LINES = 1_000_000  # of a file that one task handles
 
-_POSITION = "line_no bigint, received_at timestamp, date date, host string, response_code int, content_size int"
+_POSITION = "log_file string, line_no bigint, received_at timestamp, date date, host string, response_code int, content_size int"
 _COUNTS = "date date, host string, requests bigint, not_found bigint, bytes bigint"
 
 
-def _replace_files(rows: DataFrame, path: str) -> None:
-    """Write the partitions of the files in ``rows``, leaving those of other files as they are."""
+def _day() -> Column:
+    """The UTC day on which a line landed, as a number."""
+    return F.floor(F.unix_seconds("received_at") / DAY_SECONDS)
+
+
+def _positions(lines: DataFrame) -> DataFrame:
+    """What the figures need of each landed line. Lines that aren't valid have no date."""
+    return parse.parse_access_log(lines).select("log_file", "line_no", "received_at", local_date().alias("date"), "host", "response_code", "content_size")
+
+
+def _replace_groups(rows: DataFrame, path: str) -> None:
+    """Write the partitions of the groups in ``rows``, leaving those of other groups as they are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("log_file").parquet(path)
+    writer.partitionBy("first_day").parquet(path)
 
 
-def refresh_files(batch: DataFrame, out_path: str) -> None:
-    """Bring the stored figures up to date with lines that have landed."""
-    latest = batch.groupBy("log_file", "line_no").agg(F.max("received_at").alias("received_at"), F.max_by("line", "received_at").alias("line"))
-    fresh = parse.parse_access_log(latest).select(
-        "line_no", "received_at", local_date().alias("date"), "host", "response_code", "content_size", "log_file"
-    )
-    fresh = written(fresh, "landed-positions")
-    positions = os.path.join(out_path, "positions")
-    known = read_or_empty(batch.sparkSession, positions, _POSITION + ", log_file string").join(fresh.select("log_file").distinct(), "log_file", "left_semi")
-    fields = [c for c in fresh.columns if c not in ("log_file", "line_no", "received_at")]
-    merged = fresh.unionByName(known).groupBy("log_file", "line_no").agg(
+def _in_groups(fresh: DataFrame, out_path: str) -> DataFrame:
+    """``fresh`` with ``first_day``, the group of each file. A file keeps its group for good."""
+    spark, path, schema = fresh.sparkSession, os.path.join(out_path, "files"), "log_file string, first_day bigint"
+    landed = fresh.groupBy("log_file").agg(F.min(_day()).alias("first_day"))
+    landed.join(read_or_empty(spark, path, schema), "log_file", "left_anti").write.mode("append").parquet(path)
+    return fresh.join(read_or_empty(spark, path, schema), "log_file")
+
+
+def _merge(fresh: DataFrame, groups: list[int], out_path: str) -> None:
+    """Bring the stored figures of ``groups`` up to date with the positions in ``fresh``."""
+    spark = fresh.sparkSession
+    positions, schema = os.path.join(out_path, "positions"), _POSITION + ", first_day bigint"
+    touched = F.col("first_day").isin(groups)
+    fields = [c for c in fresh.columns if c not in ("log_file", "line_no", "received_at", "first_day")]
+    merged = fresh.unionByName(read_or_empty(spark, positions, schema).where(touched)).groupBy("first_day", "log_file", "line_no").agg(
         F.max("received_at").alias("received_at"), F.max_by(F.struct(*fields), "received_at").alias("latest")
     )
-    merged = written(merged.select("line_no", "received_at", "latest.*", "log_file"), "merged-positions")
-    _replace_files(merged.repartition("log_file", F.floor(F.col("line_no") / BLOCK_LINES)), positions)
-    # Lines that aren't valid have no date; their rows also stand for files without any valid line.
-    counts = merged.groupBy("log_file", "date", "host").agg(
+    # Spark moves the new partitions into place only after the old ones have been read.
+    _replace_groups(merged.select("log_file", "line_no", "received_at", "latest.*", "first_day"), positions)
+    # Rows without a date also stand for groups without any valid line.
+    counts = read_or_empty(spark, positions, schema).where(touched).groupBy("first_day", "date", "host").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("response_code") == NOT_FOUND).alias("not_found"),
         F.sum(F.col("content_size").cast("long")).alias("bytes"),
     )
-    _replace_files(counts, os.path.join(out_path, "counts"))
+    _replace_groups(counts, os.path.join(out_path, "counts"))
+
+
+def refresh_files(batch: DataFrame, out_path: str) -> None:
+    """Bring the stored figures up to date with lines that have landed."""
+    fresh = written(_in_groups(written(_positions(batch), "landed-positions"), out_path), "grouped-positions")
+    _merge(fresh, [r["first_day"] for r in fresh.select("first_day").distinct().collect()], out_path)
 
 
 def daily_counts_refresh(lines: DataFrame, out_path: str, most_batches: int | None = None) -> DataFrame:
@@ -60,19 +80,23 @@ def daily_counts_refresh(lines: DataFrame, out_path: str, most_batches: int | No
     A batch is the lines that landed on one UTC date; dates are taken in order, and
     again if more of their lines have landed since. Of several rows at one position
     the one that landed last counts, valid or not. ``most_batches`` stops early;
-    the next run goes on from there.
+    the next run goes on from there. The lines of all batches to do are read and
+    parsed once, into a table with a partition for each date.
     """
-    day = F.floor(F.unix_seconds("received_at") / DAY_SECONDS)
+    spark = lines.sparkSession
     done_path = os.path.join(out_path, "done")
-    done = read_or_empty(lines.sparkSession, done_path, "day bigint, landed bigint").groupBy("day").agg(F.max("landed").alias("done"))
-    landed = lines.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("landed"))
-    todo = landed.join(done, "day", "left").where("done IS NULL OR landed > done").orderBy("day").collect()
-    for row in todo[:most_batches]:
-        start = F.timestamp_seconds(F.lit(row["day"] * DAY_SECONDS))
-        end = F.timestamp_seconds(F.lit((row["day"] + 1) * DAY_SECONDS))
-        refresh_files(lines.where((F.col("received_at") >= start) & (F.col("received_at") < end)), out_path)
-        lines.sparkSession.createDataFrame([(row["day"], row["landed"])], "day bigint, landed bigint").coalesce(1).write.mode("append").parquet(done_path)
-    counts = read_or_empty(lines.sparkSession, os.path.join(out_path, "counts"), _COUNTS + ", log_file string").where("date IS NOT NULL")
+    done = read_or_empty(spark, done_path, "day bigint, landed bigint").groupBy("day").agg(F.max("landed").alias("done"))
+    landed = lines.groupBy(_day().alias("day")).agg(F.count(F.lit(1)).alias("landed"))
+    todo = landed.join(done, "day", "left").where("done IS NULL OR landed > done").orderBy("day").collect()[:most_batches]
+    if todo:
+        parsed = written(_positions(lines.where(_day().isin([r["day"] for r in todo]))), "landed-positions")
+        parsed = written(_in_groups(parsed, out_path).withColumn("day", _day()), "grouped-positions", partition_by=["day"])
+        groups = {r["day"]: r["groups"] for r in parsed.groupBy("day").agg(F.collect_set("first_day").alias("groups")).collect()}
+    for row in todo:
+        _merge(parsed.where(F.col("day") == row["day"]).drop("day"), groups[row["day"]], out_path)
+        mark = spark.range(0, 1, 1, 1).select(F.lit(row["day"]).cast("long").alias("day"), F.lit(row["landed"]).cast("long").alias("landed"))
+        mark.write.mode("append").parquet(done_path)
+    counts = read_or_empty(spark, os.path.join(out_path, "counts"), _COUNTS + ", first_day bigint").where("date IS NOT NULL")
     per_host = counts.groupBy("date", "host").agg(*[F.sum(c).alias(c) for c in ("requests", "not_found", "bytes")])
     return per_host.groupBy("date").agg(
         F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("hosts"), F.sum("not_found").alias("not_found"), F.sum("bytes").alias("bytes")

@@ -135,3 +135,25 @@ def test_daily_counts_after_a_stop_and_a_repeated_batch(spark, sf001, scratch):
     refresh.refresh_files(lines.where("received_at < TIMESTAMP '2026-02-25'"), out)
     assert refresh.daily_counts_refresh(lines, out, most_batches=0).agg(F.sum("requests")).first()[0] == part > 0
     oracle.assert_same(refresh.daily_counts_refresh(lines, out), oracle.duck(sf001), refresh.DAILY_COUNTS_REFRESH_SQL)
+
+
+def _made_up_lines(spark, files, days):
+    """Made up for the test: ``files`` log files with two lines on each of ``days``."""
+    line = F.format_string('h%d.example.net - - [%02d/Mar/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 5', "id", F.col("day") + 1)
+    rows = spark.range(files).select("id", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day")).withColumn("n", F.explode(F.array(F.lit(1), F.lit(2))))
+    landed = F.timestamp_seconds(F.lit(1_772_359_200) + F.col("day") * 86_400)
+    return rows.select(F.format_string("/log/%03d", "id").alias("log_file"), (F.col("day") * 2 + F.col("n")).cast("long").alias("line_no"), landed.alias("received_at"), line.alias("line"))
+
+
+def _count_parses(monkeypatch):
+    calls, parsed = [], parse.parse_access_log
+    monkeypatch.setattr(parse, "parse_access_log", lambda *a, **k: calls.append(1) or parsed(*a, **k))
+    return calls
+
+
+def test_refresh_work_does_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    calls = _count_parses(monkeypatch)
+    found = refresh.daily_counts_refresh(_made_up_lines(spark, 60, 3), str(tmp_path)).orderBy("date").collect()
+    assert [(r["requests"], r["hosts"], r["bytes"]) for r in found] == [(120, 60, 600)] * 3
+    assert len(calls) == 1
+    assert len(list((tmp_path / "positions").glob("*=*"))) == len(list((tmp_path / "counts").glob("*=*"))) == 1
