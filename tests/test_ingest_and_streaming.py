@@ -157,3 +157,13 @@ def test_refresh_work_does_not_grow_with_the_number_of_files(spark, tmp_path, mo
     assert [(r["requests"], r["hosts"], r["bytes"]) for r in found] == [(120, 60, 600)] * 3
     assert len(calls) == 1
     assert len(list((tmp_path / "positions").glob("*=*"))) == len(list((tmp_path / "counts").glob("*=*"))) == 1
+
+
+def test_ingest_parses_once_and_writes_one_file_per_log(spark, tmp_path, monkeypatch):
+    calls = _count_parses(monkeypatch)
+    lines = _made_up_lines(spark, 30, 2).repartition(8)
+    manifest = lines.groupBy("log_file").agg(F.lit("UTF-8").alias("encoding"), F.max("received_at").alias("rotated_at"))
+    found = ingest.incremental_log_ingest(manifest, lines, str(tmp_path), batch_files=10)
+    assert found.count() == found.select("log_file", "line_no").distinct().count() == 120
+    assert len(calls) == 1
+    assert len(list((tmp_path / "records").glob("*=*/*.parquet"))) == 30
