@@ -38,3 +38,29 @@ def test_odd_texts_and_labels(spark):
     scores = {r["text"]: r["quality"] for r in quality.score_quality(docs, ranking).collect()}
     assert 0 <= min(scores.values()) and scores["A fine text."] > 0.5 > scores["# # # #"] and scores[None] == scores[""]
     assert quality.score_quality(docs.limit(0), ranking).isEmpty()
+
+
+def test_every_labelled_document_counts(spark):
+    """Made-up texts: the rare kind of bad document is learned from, among more good ones than fit a small selection."""
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "CASE WHEN id % 2400 = 7 THEN '# # # #' ELSE concat('Fine text ', id % 9) END AS text")
+    labels = docs.selectExpr("doc_id", "int(text NOT LIKE '#%') AS quality")
+    ranking = quality.train_on(docs, labels)
+    texts = docs.toPandas()["text"]
+    every = np.array([quality.measures(t) for t in texts])
+    bad = texts.str.startswith("#").to_numpy()
+    same = quality.train(every[~bad], every[bad], bad.mean())
+    assert np.allclose(ranking.weights, same.weights, atol=1e-6) and abs(ranking.threshold - same.threshold) < 0.01
+    assert (ranking.chances(every[bad]) < 0.5).all() and (ranking.chances(every[~bad]) > 0.5).all()
+
+
+def test_all_preferences_are_weighed():
+    """The weights minimise the loss over all pairs of a good and a bad document."""
+    draw = np.random.default_rng(2)
+    good, bad = draw.normal(0.5, 1, (300, 2)), draw.normal(0, 1, (200, 2))
+    ahead = (good[:, None] - bad[None]).reshape(-1, 2)
+
+    def loss(weights):
+        return np.log1p(np.exp(-ahead @ weights)).mean() + 5e-4 * (weights**2).sum()
+
+    found = quality.train(good, bad, 0.4).weights
+    assert all(loss(found) < loss(found + np.array(d)) for d in ((0.05, 0), (-0.05, 0), (0, 0.05), (0, -0.05)))
