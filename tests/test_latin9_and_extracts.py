@@ -157,3 +157,11 @@ def test_every_usable_window_gets_a_folder(spark, sf001, tmp_path):
     extracts.multi_window_extract(parsed, windows, str(tmp_path / "out"))
     usable = {f"window_id={r['window_id']}" for r in filters.parse_windows(windows).where("usable").collect()}
     assert {f.name for f in (tmp_path / "out").glob("window_id=*")} == usable
+
+
+def test_lines_of_a_window_do_not_meet_in_one_task(spark, sf001, tmp_path, monkeypatch):
+    plans, added = [], text.add_empty_folders
+    monkeypatch.setattr(text, "add_empty_folders", lambda path, values: plans.append(values._jdf.queryExecution().optimizedPlan().toString()) or added(path, values))
+    parsed = parse.parse_access_log(tables.scan_log_lines(spark, sf001))
+    extracts.multi_window_extract(parsed, tables.read_extract_windows(spark, sf001), str(tmp_path / "out"))
+    assert "Join LeftAnti" in plans[0] and "Aggregate [window_id" in plans[0]
