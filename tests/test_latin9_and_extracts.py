@@ -159,6 +159,16 @@ def test_every_usable_window_gets_a_folder(spark, sf001, tmp_path):
     assert {f.name for f in (tmp_path / "out").glob("window_id=*")} == usable
 
 
+def test_lines_are_encoded_once_and_tasks_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "TASK_BYTES", 20_000)
+    lines = spark.range(1000).select(F.lit("a").alias("log_file"), F.col("id").alias("line_no"), F.format_string("line %d é", "id").alias("line"))
+    found = extracts.write_log_lines(lines, str(tmp_path / "out"))
+    assert "encode(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    files = sorted((tmp_path / "out").glob("log_file=a/*.txt"))
+    assert len(files) > 3
+    assert b"".join(f.read_bytes() for f in files) == "".join(f"line {i} é\n" for i in range(1000)).encode("iso-8859-15")
+
+
 def test_lines_of_a_window_do_not_meet_in_one_task(spark, sf001, tmp_path, monkeypatch):
     plans, added = [], text.add_empty_folders
     monkeypatch.setattr(text, "add_empty_folders", lambda path, values: plans.append(values._jdf.queryExecution().optimizedPlan().toString()) or added(path, values))
